@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadgrid.operators import entities as E
 from roadgrid.operators import layers as L
+from roadgrid.operators import timing as T
 from roadgrid.plans import roads as R
+from roadgrid.plans import runs as RUNS
+from roadgrid.session import scratch_path
+from roadgrid.sources import run_results as RR
 from roadgrid.sources.tables import read_table
 
 
@@ -128,3 +132,97 @@ def way_centroids(spark: SparkSession, root: str) -> DataFrame:
 
 def way_start_end_points(spark: SparkSession, root: str) -> DataFrame:
     return R.way_start_end_points(_ways(spark, root))
+
+
+# Timing log -------------------------------------------------------------------
+
+def _samples(spark: SparkSession, root: str) -> DataFrame:
+    return T.clean_samples(read_table(spark, root, "timing_samples"))
+
+
+def timing_sample_rows(spark: SparkSession, root: str) -> DataFrame:
+    return T.sample_rows(_samples(spark, root))
+
+
+def timing_stats(spark: SparkSession, root: str) -> DataFrame:
+    return T.timing_stats(_samples(spark, root))
+
+
+def timing_summary(spark: SparkSession, root: str) -> DataFrame:
+    return T.timing_summary(_samples(spark, root))
+
+
+def baseline_compare(spark: SparkSession, root: str) -> DataFrame:
+    return T.baseline_compare(_samples(spark, root))
+
+
+def query_history(spark: SparkSession, root: str) -> DataFrame:
+    return T.query_history(_samples(spark, root))
+
+
+def query_trend(spark: SparkSession, root: str) -> DataFrame:
+    return T.query_trend(_samples(spark, root))
+
+
+def run_trend(spark: SparkSession, root: str) -> DataFrame:
+    return T.run_trend(_samples(spark, root))
+
+
+def stability_bands(spark: SparkSession, root: str) -> DataFrame:
+    return T.stability_bands(_samples(spark, root))
+
+
+def timing_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return T.timing_ranking(_samples(spark, root))
+
+
+def timing_box_summary(spark: SparkSession, root: str) -> DataFrame:
+    return T.timing_box_summary(_samples(spark, root))
+
+
+def timing_density(spark: SparkSession, root: str) -> DataFrame:
+    return T.timing_density(_samples(spark, root))
+
+
+def approx_timing_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return T.approx_timing_quantiles(_samples(spark, root))
+
+
+def timing_regression_report(spark: SparkSession, root: str) -> DataFrame:
+    return T.regression_report(_samples(spark, root))
+
+
+# Stored result documents --------------------------------------------------------
+
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    return RR.documents(read_table(spark, root, "bench_result_files"))
+
+
+def scan_run_results(spark: SparkSession, root: str) -> DataFrame:
+    return RUNS.scan_run_results(_documents(spark, root))
+
+
+def sink_stats_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    rows = RUNS.stats_csv_rows(_documents(spark, root))
+    RUNS.write_stats_csv(rows, out_dir or scratch_path(spark, "stats-csv"))
+    return rows
+
+
+def analyze_run(spark: SparkSession, root: str) -> DataFrame:
+    return RUNS.analyze_run(_documents(spark, root))
+
+
+def compare_runs(spark: SparkSession, root: str) -> DataFrame:
+    return RUNS.compare_runs(_documents(spark, root))
+
+
+def run_configs(spark: SparkSession, root: str) -> DataFrame:
+    return RUNS.run_configs(_documents(spark, root))
+
+
+def run_memory_stats(spark: SparkSession, root: str) -> DataFrame:
+    return RUNS.run_memory_stats(_documents(spark, root))
+
+
+def check_document_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return RUNS.check_document_statistics(_documents(spark, root))
