@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadgrid.operators import entities as E
 from roadgrid.operators import layers as L
+from roadgrid.operators import spatial as SP
 from roadgrid.operators import timing as T
 from roadgrid.plans import roads as R
 from roadgrid.plans import runs as RUNS
@@ -226,3 +227,13 @@ def run_memory_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def check_document_statistics(spark: SparkSession, root: str) -> DataFrame:
     return RUNS.check_document_statistics(_documents(spark, root))
+
+
+# Spatial joins ------------------------------------------------------------------
+
+def nearby_way_pairs_all(spark: SparkSession, root: str) -> DataFrame:
+    return SP.nearby_named_ways(_ways(spark, root), distance=0.01)
+
+
+def nearby_way_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return SP.nearby_named_ways(_ways(spark, root), distance=0.01, limit=100)

@@ -92,7 +92,10 @@ def build_ways(entities: DataFrame, nodes: DataFrame | None = None) -> DataFrame
     current = current_entities(way_rows, "way").select("id", "version", "tags")
     return (
         current.join(resolved, current["id"] == resolved["way_id"])
-        .filter((F.col("version") == F.col("top_version")) & (F.size("vertices") >= 2))
+        # The current version is never below the newest resolved one, so "<="
+        # means equality here; unlike "==" it does not become a second join key
+        # (which would re-shuffle both sides on (id, version)).
+        .filter((F.col("version") <= F.col("top_version")) & (F.size("vertices") >= 2))
         .select("id", "tags", "vertices")
     )
 
