@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,14 +14,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     It is read from the session (``spark.checkpoint.dir`` or the context's
     checkpoint directory).  Jobs that stage data, stream with a checkpoint or
     cut lineage write below it, so executors on any machine can reach it.
+    Only a local-mode session without the setting gets a fresh folder of its
+    own (every task runs on this machine then); a cluster session without it
+    is an error, because a machine-local folder is not shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
