@@ -13,9 +13,11 @@ from roadgrid.operators import entities as E
 from roadgrid.operators import layers as L
 from roadgrid.operators import spatial as SP
 from roadgrid.operators import timing as T
+from roadgrid.plans import extract as EX
 from roadgrid.plans import roads as R
 from roadgrid.plans import runs as RUNS
 from roadgrid.session import scratch_path
+from roadgrid.sources import osm_xml as X
 from roadgrid.sources import run_results as RR
 from roadgrid.sources.tables import read_table
 
@@ -237,3 +239,32 @@ def nearby_way_pairs_all(spark: SparkSession, root: str) -> DataFrame:
 
 def nearby_way_pairs(spark: SparkSession, root: str) -> DataFrame:
     return SP.nearby_named_ways(_ways(spark, root), distance=0.01, limit=100)
+
+
+# Sources, sinks and extract jobs ------------------------------------------------
+
+def scan_osm_xml(spark: SparkSession, root: str) -> DataFrame:
+    return X.entities_from_documents(read_table(spark, root, "osm_xml_extracts"))
+
+
+def xml_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return X.quarantined(read_table(spark, root, "osm_xml_extracts"))
+
+
+def extract_to_layers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or scratch_path(spark, "layers")
+    return EX.extract_to_layers(_entities(spark, root), out, "osm_entities.parquet")
+
+
+def xml_extract_to_layers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or scratch_path(spark, "xml-layers")
+    return EX.xml_extract_to_layers(read_table(spark, root, "osm_xml_extracts"), out, "osm_xml_extracts.parquet",
+                                    quarantine_dir=f"{out}/_quarantine")
+
+
+def export_point_way_wkb(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return EX.export_point_way_wkb(_entities(spark, root), out_dir or scratch_path(spark, "features"))
+
+
+def sink_geoparquet(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return EX.sink_way_layer(_entities(spark, root), out_dir or scratch_path(spark, "ways"))

@@ -31,3 +31,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique path below the checkpoint folder for one job's output."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``roadgrid`` importable in the session's Python workers.
+
+    Operators that run Python on executors (the GeoParquet sink, WKB
+    decoding, buffers) call this first.  The package is zipped once per
+    application into the checkpoint folder and added with ``addPyFile``, so
+    executors receive it from Spark whether or not it is installed there.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{checkpoint_root(spark)}/roadgrid-{uuid.uuid4().hex[:8]}.zip"
+    local = target.split("://", 1)[-1] if target.startswith("file:") else target
+    if "://" in local:
+        local = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "roadgrid.zip")
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(local)
+    _SHIPPED.add(key)
