@@ -268,3 +268,11 @@ def export_point_way_wkb(spark: SparkSession, root: str, out_dir: str | None = N
 
 def sink_geoparquet(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     return EX.sink_way_layer(_entities(spark, root), out_dir or scratch_path(spark, "ways"))
+
+
+def way_buffers(spark: SparkSession, root: str) -> DataFrame:
+    return R.way_buffers(_ways(spark, root))
+
+
+def major_way_buffers(spark: SparkSession, root: str) -> DataFrame:
+    return R.major_way_buffers(_ways(spark, root))

@@ -269,3 +269,35 @@ def way_start_end_points(ways: DataFrame) -> DataFrame:
         e["y"].alias("end_y"),
         G.num_points("vertices").alias("num_points"),
     )
+
+
+BUFFER_RADIUS = 0.001
+
+
+def way_buffers(ways: DataFrame, radius: float = BUFFER_RADIUS) -> DataFrame:
+    """Buffer area (round caps and joins, holes excluded) and length of every way."""
+    from roadgrid.functions.buffer_udf import buffer_area
+    from roadgrid.session import ship_package
+
+    ship_package(ways.sparkSession)
+    return ways.select("id", G.line_length("vertices").alias("length"), buffer_area("vertices", radius).alias("buffer_area"))
+
+
+def major_way_buffers(ways: DataFrame, radius: float = BUFFER_RADIUS, limit: int | None = 50,
+                      classes=MAJOR_CLASSES) -> DataFrame:
+    """Buffer polygon (WKT) and its area for any ``limit`` major ways.
+
+    The limit is applied before buffering, so only those rows are buffered.
+    """
+    from roadgrid.functions.buffer_udf import buffer_wkt_and_area
+    from roadgrid.session import ship_package
+
+    ship_package(ways.sparkSession)
+    rows = ways.filter(_tag("highway").isin(*classes))
+    if limit is not None:
+        rows = rows.limit(limit)
+    b = buffer_wkt_and_area("vertices", radius)
+    return rows.select("id", _tag("name").alias("road_name"), "vertices", b.alias("b")).select(
+        "id", "road_name", F.col("b.wkt").alias("buffer_geom"),
+        G.line_length("vertices").alias("original_length"), F.col("b.area").alias("buffer_area"),
+    )
