@@ -20,6 +20,7 @@ from roadgrid.session import scratch_path
 from roadgrid.sources import osm_xml as X
 from roadgrid.sources import run_results as RR
 from roadgrid.sources.tables import read_table
+from roadgrid.streaming import jobs as ST
 
 
 def _entities(spark: SparkSession, root: str) -> DataFrame:
@@ -276,3 +277,37 @@ def way_buffers(spark: SparkSession, root: str) -> DataFrame:
 
 def major_way_buffers(spark: SparkSession, root: str) -> DataFrame:
     return R.major_way_buffers(_ways(spark, root))
+
+
+# Streaming jobs, run to completion over a table read as a stream ---------------------
+
+def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the data folder read as a file stream (the folder, filtered to its file)."""
+    schema = read_table(spark, root, name).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(root)
+    )
+
+
+def timing_stats_stream(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    base = table or scratch_path(spark, "timing-stream")
+    q = ST.timing_stats_stream(_stream_of(spark, root, "timing_samples"), base, f"{base}/_checkpoint")
+    q.awaitTermination()
+    return ST.read_stream_stats(spark, base)
+
+
+def points_stream(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    base = table or scratch_path(spark, "points-stream")
+    q = ST.points_stream(_stream_of(spark, root, "osm_entities"), f"{base}/log", f"{base}/_checkpoint")
+    q.awaitTermination()
+    return ST.read_points(spark, f"{base}/log")
+
+
+def run_results_stream(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    base = table or scratch_path(spark, "results-stream")
+    q = ST.run_results_stream(_stream_of(spark, root, "bench_result_files"), base, f"{base}/_checkpoint")
+    q.awaitTermination()
+    return ST.read_result_rows(spark, base)
