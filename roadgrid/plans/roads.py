@@ -301,3 +301,25 @@ def major_way_buffers(ways: DataFrame, radius: float = BUFFER_RADIUS, limit: int
         "id", "road_name", F.col("b.wkt").alias("buffer_geom"),
         G.line_length("vertices").alias("original_length"), F.col("b.area").alias("buffer_area"),
     )
+
+
+def geometries_from_wkt(texts: DataFrame, id_col: str = "id", kind_col: str = "kind", text_col: str = "wkt") -> DataFrame:
+    """Parse a column of WKT texts; report type, vertex count and first and last vertex.
+
+    Malformed text gives NULL geometry fields.  Parsing is exact: the
+    shortest round-trip text of a double gives back that double.
+    """
+    g = G.from_wkt(F.col(text_col))
+    v = G.geometry_vertices(g)
+    first = G.start_point(v)
+    last = G.end_point(v)
+    return texts.select(
+        F.col(id_col).alias("id"),
+        F.col(kind_col).alias("kind"),
+        g["type"].alias("geometry_type"),
+        F.when(g.isNotNull(), G.num_points(v)).cast("int").alias("num_points"),
+        first["x"].alias("first_x"),
+        first["y"].alias("first_y"),
+        last["x"].alias("last_x"),
+        last["y"].alias("last_y"),
+    )
