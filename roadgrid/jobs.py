@@ -311,3 +311,9 @@ def run_results_stream(spark: SparkSession, root: str, table: str | None = None)
     q = ST.run_results_stream(_stream_of(spark, root, "bench_result_files"), base, f"{base}/_checkpoint")
     q.awaitTermination()
     return ST.read_result_rows(spark, base)
+
+
+def sql_over_view(spark: SparkSession, root: str) -> DataFrame:
+    from roadgrid.plans import catalogue
+
+    return catalogue.run_catalogue(_ways(spark, root), read_table(spark, root, "bench_queries"))
