@@ -84,9 +84,12 @@ def _close(a, b, tol):
 
 
 def _plain(v):
+    """Maps and structs as sorted (key, value) pairs, lists as tuples."""
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _plain(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)):
         return tuple(_plain(x) for x in v)
     return v
 
