@@ -8,6 +8,7 @@ only wire readers to the operators and plans; all logic lives there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadgrid.operators import entities as E
 from roadgrid.operators import layers as L
@@ -317,3 +318,28 @@ def sql_over_view(spark: SparkSession, root: str) -> DataFrame:
     from roadgrid.plans import catalogue
 
     return catalogue.run_catalogue(_ways(spark, root), read_table(spark, root, "bench_queries"))
+
+
+# Quarantine lists and per-document comparisons -----------------------------------------
+
+def result_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return RR.quarantined(read_table(spark, root, "bench_result_files"))
+
+
+def document_query_history(spark: SparkSession, root: str) -> DataFrame:
+    return RUNS.document_query_history(_documents(spark, root))
+
+
+def document_run_trend(spark: SparkSession, root: str) -> DataFrame:
+    return RUNS.document_run_trend(_documents(spark, root))
+
+
+def document_baseline_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored run against the earliest stored run (by file time, then path)."""
+    docs = _documents(spark, root)
+    first = docs.agg(F.min_by("file_path", F.struct("modified_at", "file_path")).alias("p")).collect()[0]["p"]
+    return RUNS.compare_documents(docs, first)
+
+
+def document_stability_bands(spark: SparkSession, root: str) -> DataFrame:
+    return RUNS.stability_of_documents(_documents(spark, root))
