@@ -10,6 +10,11 @@ linearly at rank ``p * (n - 1)`` of the sorted samples (Spark's exact
 ``percentile``), stdev and variance use ``n - 1`` and are 0 for one sample,
 and ``cv = stdev / mean`` is 0 when the mean is not positive.  Every result
 is grouped by run, so one job covers any number of runs.
+
+No result needs a whole run or query in one task: moments are partial
+aggregates, and percentiles and sample numbers come from
+:mod:`roadgrid.operators.ranking`, which splits groups larger than
+``max_group_rows`` over many tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadgrid.operators.ranking import MAX_GROUP_ROWS, exact_percentiles, with_group_rank
+
 GROUP = ["run_label", "query_name"]
 PERCENTILES = (0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -47,20 +54,26 @@ def _cv(stdev: Column, mean: Column) -> Column:
     return F.when(mean > 0, stdev / mean).otherwise(F.lit(0.0))
 
 
-def sample_rows(samples: DataFrame) -> DataFrame:
+def sample_rows(samples: DataFrame, max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
     """Number each kept sample 1.. by ``execution_no`` within run and query."""
-    w = Window.partitionBy(*GROUP).orderBy("execution_no", "sample_id")
-    return samples.select(
+    numbered = with_group_rank(
+        samples.select(*GROUP, "execution_no", "sample_id", "seconds"),
+        GROUP,
+        ["execution_no", "sample_id"],
+        name="sample_no",
+        max_group_rows=max_group_rows,
+    )
+    return numbered.select(
         "run_label",
         "query_name",
-        F.row_number().over(w).cast("int").alias("sample_no"),
+        F.col("sample_no").cast("int").alias("sample_no"),
         "execution_no",
         "seconds",
     )
 
 
 def stats_aggregates(seconds: str = "seconds") -> list[Column]:
-    """Aggregate columns of the full statistics of one group of samples."""
+    """Partial-aggregate columns of the moments and extremes of one group of samples."""
     s = F.col(seconds)
     return [
         F.count(s).alias("count"),
@@ -69,7 +82,6 @@ def stats_aggregates(seconds: str = "seconds") -> list[Column]:
         F.coalesce(F.var_samp(s), F.lit(0.0)).alias("variance"),
         F.min(s).alias("min"),
         F.max(s).alias("max"),
-        F.percentile(s, F.array(*[F.lit(p) for p in PERCENTILES])).alias("_pct"),
     ]
 
 
@@ -95,31 +107,42 @@ def _finish_stats(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def timing_stats(samples: DataFrame) -> DataFrame:
-    """Full statistics per run and query; groups without samples have no row."""
+def timing_stats(samples: DataFrame, max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
+    """Full statistics per run and query; groups without samples have no row.
+
+    Moments come from one partial aggregate and percentiles from
+    :func:`exact_percentiles`; the two meet on one row per group.
+    """
     agg = samples.groupBy(*GROUP).agg(*stats_aggregates())
-    return _finish_stats(agg, GROUP)
+    pct = exact_percentiles(samples, GROUP, "seconds", PERCENTILES, name="_pct", max_group_rows=max_group_rows)
+    return _finish_stats(agg.join(pct, GROUP), GROUP)
 
 
-def timing_summary(samples: DataFrame) -> DataFrame:
+def timing_summary(samples: DataFrame, max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
     """Per run: totals, pooled figures and the fastest and slowest query.
 
-    Ties between query means go to the smallest query name.
+    Ties between query means go to the smallest query name.  Everything but
+    the pooled median is aggregated from one row per run and query, so a
+    run's samples are reduced before they shuffle.
     """
-    pooled = samples.groupBy("run_label").agg(
-        F.countDistinct("query_name").cast("int").alias("total_queries"),
-        F.count(F.lit(1)).alias("total_executions"),
-        F.avg("seconds").alias("mean"),
-        F.percentile("seconds", F.lit(0.5)).alias("median"),
-        F.min("seconds").alias("min"),
-        F.max("seconds").alias("max"),
+    means = samples.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("seconds").alias("total"),
+        F.min("seconds").alias("lo"),
+        F.max("seconds").alias("hi"),
+        F.avg("seconds").alias("qmean"),
     )
-    means = samples.groupBy(*GROUP).agg(F.avg("seconds").alias("qmean"))
-    extremes = means.groupBy("run_label").agg(
+    per_run = means.groupBy("run_label").agg(
+        F.count(F.lit(1)).cast("int").alias("total_queries"),
+        F.sum("n").alias("total_executions"),
+        (F.sum("total") / F.sum("n")).alias("mean"),
+        F.min("lo").alias("min"),
+        F.max("hi").alias("max"),
         F.min_by("query_name", F.struct("qmean", "query_name")).alias("fastest_query"),
         F.min_by("query_name", F.struct((-F.col("qmean")).alias("neg"), "query_name")).alias("slowest_query"),
     )
-    return pooled.join(extremes, "run_label").select(
+    median = exact_percentiles(samples, ["run_label"], "seconds", [0.5], name="_m", max_group_rows=max_group_rows)
+    return per_run.join(median.select("run_label", F.col("_m")[0].alias("median")), "run_label").select(
         "run_label", "total_queries", "total_executions", "mean", "median", "min", "max",
         "fastest_query", "slowest_query",
     )
@@ -240,33 +263,28 @@ def timing_ranking(samples: DataFrame) -> DataFrame:
     return cvs.select("run_label", "query_name", "mean", "stdev", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def timing_box_summary(samples: DataFrame) -> DataFrame:
+def timing_box_summary(samples: DataFrame, max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
     """Box-plot figures per run and query: quartiles, whiskers and outlier count.
 
-    Quartiles and then whiskers are attached to each sample by windows over
-    the group, and the outlier count is an aggregate on the same
-    partitioning, so the samples shuffle once.
+    Whiskers reach the furthest samples within 1.5 IQR of the quartiles, and
+    outliers are the samples beyond those fences.  The quartiles (one row per
+    group) meet the samples in a join, and whiskers and outliers are one
+    partial aggregate, so no group has to sit in one task.
     """
-    w = Window.partitionBy(*GROUP)
+    quart = exact_percentiles(samples, GROUP, "seconds", [0.25, 0.5, 0.75], name="q", max_group_rows=max_group_rows)
+    q = quart.select(*GROUP, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     s = F.col("seconds")
-    quart = samples.select(
-        *GROUP, "seconds", F.percentile(s, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(w).alias("q")
-    ).select(*GROUP, "seconds", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    whiskers = quart.select(
-        "*",
-        F.min(F.when(s >= F.col("q1") - 1.5 * iqr, s)).over(w).alias("lower_whisker"),
-        F.max(F.when(s <= F.col("q3") + 1.5 * iqr, s)).over(w).alias("upper_whisker"),
+    low_fence = F.col("q1") - 1.5 * iqr
+    high_fence = F.col("q3") + 1.5 * iqr
+    figures = samples.select(*GROUP, "seconds").join(q, GROUP).groupBy(*GROUP, "q1", "median", "q3").agg(
+        F.min(F.when(s >= low_fence, s)).alias("lower_whisker"),
+        F.max(F.when(s <= high_fence, s)).alias("upper_whisker"),
+        F.count_if((s < low_fence) | (s > high_fence)).alias("outliers"),
     )
-    outside = (s < F.col("lower_whisker")) | (s > F.col("upper_whisker"))
-    return whiskers.groupBy(*GROUP).agg(
-        F.first("q1").alias("q1"),
-        F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-        (F.first("q3") - F.first("q1")).alias("iqr"),
-        F.first("lower_whisker").alias("lower_whisker"),
-        F.first("upper_whisker").alias("upper_whisker"),
-        F.count_if(outside).alias("outliers"),
+    return figures.select(
+        *GROUP, "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"),
+        "lower_whisker", "upper_whisker", "outliers",
     )
 
 
@@ -274,20 +292,19 @@ def timing_density(samples: DataFrame, points: int = 100) -> DataFrame:
     """Gaussian kernel density of each group's samples at ``points`` even steps.
 
     Bandwidth ``h = stdev * n ** (-1/5)`` (stdev with ``n - 1``); only groups
-    with two or more samples and some spread get a curve.  Each sample is
-    attached to its group's figures by a window, spread over the grid, and
-    the kernel terms are summed with a map-side partial aggregate.
+    with two or more samples and some spread get a curve.  The group figures
+    (one row per group) meet the samples in a join, each sample is spread
+    over the grid, and the kernel terms are summed with a map-side partial
+    aggregate.
     """
-    w = Window.partitionBy(*GROUP)
     s = F.col("seconds")
-    framed = samples.select(
-        *GROUP,
-        "seconds",
-        F.count(s).over(w).alias("n"),
-        F.min(s).over(w).alias("lo"),
-        F.max(s).over(w).alias("hi"),
-        F.stddev_samp(s).over(w).alias("sd"),
+    figures = samples.groupBy(*GROUP).agg(
+        F.count(s).alias("n"),
+        F.min(s).alias("lo"),
+        F.max(s).alias("hi"),
+        F.stddev_samp(s).alias("sd"),
     ).filter((F.col("n") >= 2) & (F.col("hi") > F.col("lo")))
+    framed = samples.select(*GROUP, "seconds").join(figures, GROUP)
     h = F.col("sd") * F.pow(F.col("n"), F.lit(-0.2))
     grid = framed.select(
         *GROUP, "seconds", "n", "lo", "hi", h.alias("h"),

@@ -213,7 +213,9 @@ def most_complex_ways(ways: DataFrame, limit: int = 100, min_points: int = 10) -
     """The ``limit`` ways with the most vertices among those with more than ``min_points``.
 
     ``avg_segment_length`` divides the length by the vertex count, not the
-    segment count.  Runs as a per-partition top-k followed by one merge.
+    segment count.  Ways tied at the cut-off go by ascending id, so the
+    answer is repeatable.  Runs as a per-partition top-k followed by one
+    merge.
     """
     m = ways.select(
         "id",
@@ -222,7 +224,7 @@ def most_complex_ways(ways: DataFrame, limit: int = 100, min_points: int = 10) -
         G.num_points("vertices").alias("num_points"),
         "vertices",
     ).filter(F.col("num_points") > min_points)
-    top = m.orderBy(F.col("num_points").desc()).limit(limit)
+    top = m.orderBy(F.col("num_points").desc(), F.col("id")).limit(limit)
     return top.select(
         "id",
         "road_name",
@@ -230,7 +232,7 @@ def most_complex_ways(ways: DataFrame, limit: int = 100, min_points: int = 10) -
         "num_points",
         G.line_length("vertices").alias("length"),
         (G.line_length("vertices") / F.col("num_points")).alias("avg_segment_length"),
-    ).orderBy(F.col("num_points").desc())
+    ).orderBy(F.col("num_points").desc(), F.col("id"))
 
 
 def way_lengths(ways: DataFrame) -> DataFrame:

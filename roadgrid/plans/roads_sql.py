@@ -117,7 +117,7 @@ FROM ways w JOIN hits h ON w.id = h.way_id"""
 MOST_COMPLEX_WAYS_SQL = BUILT_WAYS_CTE + """
 SELECT id, tags['name'] AS road_name, tags['highway'] AS highway_type, CAST(num_points AS INT) AS num_points,
   length, length / num_points AS avg_segment_length
-FROM ways WHERE num_points > 10 ORDER BY num_points DESC LIMIT 100"""
+FROM ways WHERE num_points > 10 ORDER BY num_points DESC, id LIMIT 100"""
 
 BUILD_POINTS_SQL = """
 WITH cur AS (

@@ -33,6 +33,14 @@ def test_matches_sql(spark, data, name, sql):
     assert_same_rows(got, expected)
 
 
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_most_complex_ways_in_order_with_ties_by_id(spark, data):
+    root = data_root(data)
+    got = jobs.most_complex_ways(spark, root).collect()
+    expected = duck(root).execute(S.MOST_COMPLEX_WAYS_SQL).fetchall()
+    assert_same_rows(got, expected, ordered=True)
+
+
 def test_sorted_outputs_keep_their_order(spark):
     root = data_root("odd")
     lengths = [r["total_length"] for r in jobs.class_profile(spark, root).collect()]
