@@ -20,6 +20,7 @@ from roadgrid.plans import runs as RUNS
 from roadgrid.session import scratch_path
 from roadgrid.sources import osm_xml as X
 from roadgrid.sources import run_results as RR
+from roadgrid.sources.result_sink import write_result_documents
 from roadgrid.sources.tables import read_table
 from roadgrid.streaming import jobs as ST
 
@@ -213,6 +214,13 @@ def sink_stats_csv(spark: SparkSession, root: str, out_dir: str | None = None) -
     return rows
 
 
+def sink_run_results(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write one result document per run of the timing log, then read the files back."""
+    docs = RUNS.result_documents(_samples(spark, root))
+    folder = write_result_documents(docs, out_dir or scratch_path(spark, "run-results"))
+    return RUNS.scan_run_results(RR.documents(RR.read_result_files(spark, f"{folder.rstrip('/')}/*.json")))
+
+
 def analyze_run(spark: SparkSession, root: str) -> DataFrame:
     return RUNS.analyze_run(_documents(spark, root))
 

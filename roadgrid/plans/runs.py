@@ -8,11 +8,14 @@ query.  Runs are documents ordered by ``modified_at``, then ``file_path``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadgrid.operators import timing as T
 from roadgrid.operators.timing import band
-from roadgrid.sources.run_results import STAT_FIELDS
+from roadgrid.sources.run_results import CONFIG_TYPE, STAT_FIELDS
 
 STATS_CSV_COLUMNS = (
     "query_name", "count", "mean_s", "median_s", "stdev_s", "min_s", "max_s", "range_s",
@@ -305,3 +308,51 @@ def stability_of_documents(docs: DataFrame) -> DataFrame:
         F.lit("run").alias("level"), "file_path", F.lit(None).cast("string").alias("query_name"), "cv"
     )
     return per_q.unionByName(per_run).withColumn("band", band(F.col("cv")))
+
+
+def result_documents(samples: DataFrame, config: dict | None = None) -> DataFrame:
+    """One result document per run of a timing log: ``run_label, file_name, body``.
+
+    ``samples`` are kept timing samples (see ``timing.clean_samples``).  The
+    body is the runner's JSON document ``{config, results}``: one result per
+    query in the order the run first executed them, each with its query
+    file, its execution times in execution order, the full statistics of
+    :func:`roadgrid.operators.timing.timing_stats` and the time of its last
+    sample.  ``config`` (fields as in the reader's config type) is stored in
+    every document; without it the document has no config.
+
+    The statistics are computed distributed; only the document itself, the
+    execution times of one run, is assembled in one row, as its file format
+    requires.
+    """
+    g = ["run_label", "query_name"]
+    stats = T.timing_stats(samples)
+    per_query = samples.groupBy(*g).agg(
+        F.min("query_file").alias("query_file"),
+        F.array_sort(F.collect_list(F.struct("execution_no", "sample_id", "seconds"))).alias("_times"),
+        F.min(F.struct("recorded_at", "execution_no")).alias("_first"),
+        F.max("recorded_at").alias("_last"),
+    )
+    statistics = F.struct(
+        *[F.col(c).alias(c) for c in ("count", "mean", "median", "stdev", "variance", "min", "max", "range",
+                                       "p25", "p50", "p75", "p95", "p99")],
+        F.col("cv").alias("coefficient_of_variation"),
+    )
+    result = F.struct(
+        F.col("query_name"),
+        F.col("query_file"),
+        F.transform("_times", lambda t: t["seconds"]).alias("execution_times"),
+        statistics.alias("statistics"),
+        F.date_format("_last", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+    )
+    rows = per_query.join(stats, g).select("run_label", "_first", "query_name", result.alias("result"))
+    per_run = rows.groupBy("run_label").agg(
+        F.array_sort(F.collect_list(F.struct("_first", "query_name", "result"))).alias("_results")
+    )
+    conf = F.from_json(F.lit(json.dumps(config)), CONFIG_TYPE) if config is not None else F.lit(None).cast(CONFIG_TYPE)
+    doc = F.struct(conf.alias("config"), F.transform("_results", lambda r: r["result"]).alias("results"))
+    return per_run.select(
+        "run_label",
+        F.concat(F.col("run_label"), F.lit(".json")).alias("file_name"),
+        F.to_json(doc).alias("body"),
+    )
