@@ -8,18 +8,19 @@
 
 The way build is one pass of equi-joins and one ordered aggregation:
 
-1. ``posexplode`` every way row's refs (all versions) into
-   ``(way_id, version, pos, node_id)``;
-2. join to current node coordinates on ``node_id`` (nodes are aggregated to
-   one row per id and come out partitioned by it, so only the refs shuffle);
-3. group by ``way_id`` collecting ``(version, pos, x, y)`` and keep the
-   newest version's vertices in ``pos`` order;
-4. join to the current way rows ``(id, version, tags)`` - both sides are
-   partitioned by the way id already - keeping ways whose current version is
-   that newest version.
+1. reduce the way rows to the current version of each way; the
+   ``row_number() = 1`` filter keeps one row per way and map task before
+   the shuffle, so copies and old versions never travel;
+2. ``posexplode`` the current refs into ``(way_id, pos, node_id)`` and join
+   them to current node coordinates on ``node_id`` (nodes are aggregated to
+   one row per id and come out partitioned by it, so only the refs
+   shuffle; adaptive execution splits a node id referenced very often);
+3. group by ``way_id`` collecting ``(pos, x, y)`` in ``pos`` order;
+4. join to the current way rows ``(id, tags)``, which are partitioned by
+   the way id already, like the aggregate.
 
 Tags are attached once per way, never carried on every vertex.  A way's
-vertex list is bounded by the format's limit on way length.
+vertex list is the line itself, one row per way.
 """
 
 from __future__ import annotations
@@ -51,51 +52,38 @@ def build_points(entities: DataFrame) -> DataFrame:
 
 
 def resolve_way_vertices(ways: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Resolve way refs to ordered vertices of each way's newest resolved version.
+    """Resolve way refs to ordered vertices: ``(way_id, vertices)``.
 
-    ``ways`` holds ``id, version, refs`` (any versions, copies allowed);
-    ``nodes`` holds ``node_id, x, y``.  Returns ``(way_id, top_version,
-    vertices)``: ``top_version`` is the highest version with a resolved ref
-    and ``vertices`` its resolved nodes in ref order, repeats kept and exact
-    copies collapsed.
+    ``ways`` holds ``id, refs`` with one row per way; ``nodes`` holds
+    ``node_id, x, y``.  Refs resolve in order with repeats; refs without a
+    node are skipped, and ways with no resolved ref get no row.
 
     The ordering is computed in the aggregate itself: filters placed on the
     layer later cannot be pushed below an aggregate, so the sort runs once
     per way instead of once per reference to ``vertices``.
     """
     refs = ways.filter(has_refs(F.col("refs"))).select(
-        F.col("id").alias("way_id"), "version", F.posexplode("refs").alias("pos", "node_id")
-    )
-    ordered = F.array_sort(F.collect_list(F.struct("version", "pos", "x", "y")))
-    top = F.max("version")
-    start = F.array_position(F.transform(ordered, lambda p: p["version"]), top).cast("int")
-    newest = F.slice(ordered, start, F.size(ordered) - start + 1)
-    vertices = F.transform(F.array_distinct(newest), lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
-    return (
-        refs.join(nodes, "node_id")
-        .groupBy("way_id")
-        .agg(top.alias("top_version"), vertices.alias("vertices"))
+        F.col("id").alias("way_id"), F.posexplode("refs").alias("pos", "node_id")
     )
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "x", "y")))
+    vertices = F.transform(ordered, lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
+    return refs.join(nodes, "node_id").groupBy("way_id").agg(vertices.alias("vertices"))
 
 
 def build_ways(entities: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
-    """The way layer: ``id, tags, vertices`` of every kept current way.
+    """The way layer: ``id, tags, vertices`` of every current way with two or more resolved vertices.
 
-    A way is kept when its current version is the newest version with a
-    resolved ref and resolves to at least two vertices; a current version
-    with NULL or empty refs, or with none resolved, therefore drops the way
-    even when an older version had refs.
+    Only the current version counts: a current version with NULL or empty
+    refs, or with fewer than two resolved, drops the way even when an older
+    version had refs.
     """
     nodes = located_nodes(entities) if nodes is None else nodes
-    way_rows = entities.filter(F.col("kind") == "way")
-    resolved = resolve_way_vertices(way_rows.select("id", "version", "refs"), nodes)
-    current = current_entities(way_rows, "way").select("id", "version", "tags")
+    current = current_entities(entities.filter(F.col("kind") == "way"), "way").select("id", "tags", "refs")
+    resolved = resolve_way_vertices(current.select("id", "refs"), nodes)
     return (
-        current.join(resolved, current["id"] == resolved["way_id"])
-        # The current version is never below the newest resolved one, so "<="
-        # means equality here; unlike "==" it does not become a second join key
-        # (which would re-shuffle both sides on (id, version)).
-        .filter((F.col("version") <= F.col("top_version")) & (F.size("vertices") >= 2))
+        current.select("id", "tags")
+        .join(resolved, F.col("id") == F.col("way_id"))
+        .filter(F.size("vertices") >= 2)
         .select("id", "tags", "vertices")
     )
 

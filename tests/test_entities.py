@@ -63,3 +63,22 @@ def test_hand_written_entities(spark):
     assert L.relation_members(ents, ways, way_members_only=True).filter("id = 21").count() == 0
     audit = {r["kind"]: (r["entities"], r["dropped"]) for r in E.audit_dropped_entities(ents, warn=False).collect()}
     assert audit == {"node": (4, 1), "way": (9, 3), "relation": (3, 1)}
+
+
+def test_way_copies_and_old_versions_do_not_reach_the_line(spark):
+    # Way 30: 5000 exact copies of version 2 plus an older version 1 with other refs.
+    # Node 2 moved in version 2; only its newest location counts.
+    loc = lambda x, y: {"longitude": x, "latitude": y}
+    rows = [(1, "node", loc(0.0, 0.0), None, 1), (2, "node", loc(9.0, 9.0), None, 1), (2, "node", loc(3.0, 0.0), None, 2),
+            (3, "node", loc(3.0, 4.0), None, 1), (30, "way", None, [3, 2, 1], 1)]
+    rows += [(30, "way", None, [1, 2, 3, 2], 2)] * 5000
+    rows += [(31, "way", None, [1, 3], 1), (31, "way", None, None, 2)]
+    ents = spark.createDataFrame(
+        [(i, k, l, {"v": str(v)}, r, v) for i, k, l, r, v in rows],
+        "id BIGINT, kind STRING, location STRUCT<longitude: DOUBLE, latitude: DOUBLE>, tags MAP<STRING, STRING>, "
+        "refs ARRAY<BIGINT>, version INT",
+    ).repartition(7)
+    from roadgrid.operators import layers as L
+
+    got = {r["id"]: ([(v["x"], v["y"]) for v in r["vertices"]], r["tags"]) for r in L.build_ways(ents).collect()}
+    assert got == {30: ([(0.0, 0.0), (3.0, 0.0), (3.0, 4.0), (3.0, 0.0)], {"v": "2"})}
