@@ -47,3 +47,20 @@ def test_points_and_touching_lines(spark):
     )
     got = {(r["left_id"], r["right_id"]): r["distance"] for r in SP.lines_within(lines, None, 0.01).collect()}
     assert got == {(1, 2): 0.0, (3, 4): pytest.approx(0.004)}
+
+
+def test_distance_join_code_stays_within_the_jit_limit(spark):
+    """The join, segment distance and partial aggregate share one generated
+    method; above 8000 bytes of bytecode the JVM would run it interpreted."""
+    import re
+
+    lines = spark.createDataFrame([(1, [(0.0, 0.0), (1.0, 1.0)])], "id BIGINT, vertices ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>")
+    pairs = SP.lines_within(lines, None, 0.01)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = spark._jvm.PythonSQLUtils.explainString(pairs._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    sizes = [int(s) for s in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
