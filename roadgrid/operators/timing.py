@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadgrid.operators.ranking import MAX_GROUP_ROWS, exact_percentiles, with_group_rank
+from roadgrid.operators.ranking import MAX_GROUP_ROWS, exact_percentiles, largest_group, with_group_rank
 
 GROUP = ["run_label", "query_name"]
 PERCENTILES = (0.25, 0.5, 0.75, 0.95, 0.99)
@@ -110,11 +110,17 @@ def _finish_stats(df: DataFrame, keys: list[str]) -> DataFrame:
 def timing_stats(samples: DataFrame, max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
     """Full statistics per run and query; groups without samples have no row.
 
-    Moments come from one partial aggregate and percentiles from
-    :func:`exact_percentiles`; the two meet on one row per group.
+    When every group has at most ``max_group_rows`` samples, one aggregate
+    computes moments and percentiles together.  Otherwise moments come from
+    a partial aggregate and percentiles from the distributed route of
+    :func:`exact_percentiles`, and the two meet on one row per group.
     """
-    agg = samples.groupBy(*GROUP).agg(*stats_aggregates())
-    pct = exact_percentiles(samples, GROUP, "seconds", PERCENTILES, name="_pct", max_group_rows=max_group_rows)
+    kept = samples.filter(F.col("seconds").isNotNull())
+    if max_group_rows is not None and largest_group(kept, GROUP) <= max_group_rows:
+        pct = F.percentile("seconds", F.array(*[F.lit(p) for p in PERCENTILES])).alias("_pct")
+        return _finish_stats(kept.groupBy(*GROUP).agg(*stats_aggregates(), pct), GROUP)
+    agg = kept.groupBy(*GROUP).agg(*stats_aggregates())
+    pct = exact_percentiles(kept, GROUP, "seconds", PERCENTILES, name="_pct", max_group_rows=None)
     return _finish_stats(agg.join(pct, GROUP), GROUP)
 
 
