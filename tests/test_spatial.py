@@ -64,3 +64,60 @@ def test_distance_join_code_stays_within_the_jit_limit(spark):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     sizes = [int(s) for s in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) < 8000
+
+
+def _segment_distance(a, b):
+    """Plain-Python segment distance for checking: 0 if they meet, else the
+    smallest end-point-to-segment distance."""
+    import math
+
+    (ax, ay, bx, by), (cx, cy, dx, dy) = a, b
+
+    def orient(px, py, qx, qy, rx, ry):
+        v = (qx - px) * (ry - py) - (qy - py) * (rx - px)
+        return (v > 0) - (v < 0)
+
+    def on(px, py, qx, qy, rx, ry):
+        return min(px, qx) <= rx <= max(px, qx) and min(py, qy) <= ry <= max(py, qy)
+
+    o1, o2 = orient(ax, ay, bx, by, cx, cy), orient(ax, ay, bx, by, dx, dy)
+    o3, o4 = orient(cx, cy, dx, dy, ax, ay), orient(cx, cy, dx, dy, bx, by)
+    if (o1 * o2 < 0 and o3 * o4 < 0) or (o1 == 0 and on(ax, ay, bx, by, cx, cy)) or (o2 == 0 and on(ax, ay, bx, by, dx, dy)) \
+            or (o3 == 0 and on(cx, cy, dx, dy, ax, ay)) or (o4 == 0 and on(cx, cy, dx, dy, bx, by)):
+        return 0.0
+
+    def point_seg(px, py, qx, qy, rx, ry):
+        wx, wy = rx - qx, ry - qy
+        l2 = wx * wx + wy * wy
+        t = 0.0 if l2 == 0 else max(0.0, min(1.0, ((px - qx) * wx + (py - qy) * wy) / l2))
+        return math.hypot(px - qx - t * wx, py - qy - t * wy)
+
+    return min(point_seg(ax, ay, cx, cy, dx, dy), point_seg(bx, by, cx, cy, dx, dy),
+               point_seg(cx, cy, ax, ay, bx, by), point_seg(dx, dy, ax, ay, bx, by))
+
+
+def test_segment_distance_cases_and_random_pairs(spark):
+    import random
+
+    cases = [
+        ((0, 0, 2, 2), (0, 2, 2, 0), 0.0),        # crossing
+        ((0, 0, 2, 0), (1, 0, 1, 3), 0.0),        # end point on the other's interior
+        ((0, 0, 2, 0), (1, 0, 3, 0), 0.0),        # collinear, overlapping
+        ((0, 0, 1, 0), (2, 0, 3, 0), 1.0),        # collinear, apart
+        ((0, 0, 2, 0), (0, 1, 2, 1), 1.0),        # parallel
+        ((1, 1, 1, 1), (1, 1, 1, 1), 0.0),        # same point
+        ((0, 0, 0, 0), (3, 4, 3, 4), 5.0),        # two points
+        ((1, 1, 1, 1), (0, 0, 2, 2), 0.0),        # point on a segment
+        ((0, 3, 0, 3), (-1, 0, 1, 0), 3.0),       # point above a segment
+    ]
+    rnd = random.Random(3)
+    grid = lambda: float(rnd.randint(-4, 4)) / 2.0  # coarse values make touching and collinear cases common
+    pairs = [((grid(), grid(), grid(), grid()), (grid(), grid(), grid(), grid()), None) for _ in range(3000)]
+    rows = [(i, *map(float, a), *map(float, b)) for i, (a, b, _) in enumerate(cases + pairs)]
+    df = spark.createDataFrame(rows, "i INT, ax DOUBLE, ay DOUBLE, bx DOUBLE, by DOUBLE, cx DOUBLE, cy DOUBLE, dx DOUBLE, dy DOUBLE")
+    got = {r["i"]: r["distance"] for r in SP.with_segment_distance(df, ("ax", "ay", "bx", "by"), ("cx", "cy", "dx", "dy")).collect()}
+    for i, (a, b, want) in enumerate(cases + pairs):
+        expected = _segment_distance(a, b) if want is None else want
+        assert got[i] == pytest.approx(expected, abs=1e-12), (a, b)
+        if expected == 0.0:
+            assert got[i] == 0.0, (a, b)
