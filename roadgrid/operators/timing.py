@@ -133,6 +133,7 @@ def timing_summary(samples: DataFrame, max_group_rows: int | None = MAX_GROUP_RO
     """
     means = samples.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n"),
+        F.count("seconds").alias("timed"),
         F.sum("seconds").alias("total"),
         F.min("seconds").alias("lo"),
         F.max("seconds").alias("hi"),
@@ -141,14 +142,14 @@ def timing_summary(samples: DataFrame, max_group_rows: int | None = MAX_GROUP_RO
     per_run = means.groupBy("run_label").agg(
         F.count(F.lit(1)).cast("int").alias("total_queries"),
         F.sum("n").alias("total_executions"),
-        (F.sum("total") / F.sum("n")).alias("mean"),
+        (F.sum("total") / F.sum("timed")).alias("mean"),
         F.min("lo").alias("min"),
         F.max("hi").alias("max"),
         F.min_by("query_name", F.struct("qmean", "query_name")).alias("fastest_query"),
         F.min_by("query_name", F.struct((-F.col("qmean")).alias("neg"), "query_name")).alias("slowest_query"),
     )
     median = exact_percentiles(samples, ["run_label"], "seconds", [0.5], name="_m", max_group_rows=max_group_rows)
-    return per_run.join(median.select("run_label", F.col("_m")[0].alias("median")), "run_label").select(
+    return per_run.join(median.select("run_label", F.col("_m")[0].alias("median")), "run_label", "left").select(
         "run_label", "total_queries", "total_executions", "mean", "median", "min", "max",
         "fastest_query", "slowest_query",
     )
