@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from roadgrid.llm.common import SPACE, in_order, stored
 
 #: Weights that the sources get in turn, in the order of their names.
 WEIGHTS = (5, 2, 1)
+#: Passes that fill a source's target.
+PASSES = 3
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -57,8 +61,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     A source whose target is r times its size gives every document the whole
     copies in r.  The rest of r is the chance of one more copy: documents are
     ranked by Pareto priority and taken in that order while the words fit into
-    the source's target; then the one remaining document that fills the gap
-    best is added.  Priorities come from ``doc_id`` and ``size``, so a rerun takes the same.
+    the source's target.  A long document can end a pass early; ``PASSES``
+    passes over what still fits close the gap.  Priorities come from
+    ``doc_id`` and ``size``, so a rerun takes the same.
 
     Null and empty texts have size 0 and take part without effect.  A null
     source is a source of its own.  Rows that share a ``doc_id`` are separate
@@ -70,27 +75,27 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     # The whole copies, and the words of one more copy that the target still has room for.
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(rate + 1e-12)
-    by_name = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     targets = targets.select(
         F.col("source").alias("name"), "source_size", "target", whole.alias("whole"),
         (F.col("target") - whole * F.col("source_size")).alias("room"),
         F.least(F.lit(1 - 1e-9), F.greatest(F.lit(1e-9), rate - whole)).alias("chance"),
-        F.coalesce(F.sum("source_size").over(by_name), F.lit(0)).alias("source_start"),
     )
     rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     rows = rows.withColumn("priority", pareto_priority(F.col("chance"), F.col("doc_id"), F.col("size")))
-    ranked, _ = in_order(rows, [F.col("source").asc_nulls_last(), F.col("priority"), F.col("doc_id"), F.col("size")], F.col("size"))
-    # Words of this source up to and with this document.
-    upto = F.col("before") - F.col("source_start") + F.col("size")
-    ranked = stored(ranked.withColumn("fits", upto <= F.col("room")), "ranked")
-    gaps = ranked.groupBy("source").agg((F.max("room") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0))).alias("gap"))
-    left = ranked.where(~F.col("fits")).join(gaps.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-    better = left.where(F.abs(F.col("gap") - F.col("size")) < F.col("gap"))
-    filler = better.groupBy("name").agg(
-        F.min(F.struct(F.abs(F.col("gap") - F.col("size")).alias("miss"), "priority", "doc_id", "size", "before")).alias("pick")
-    ).select("name", "pick.before", F.lit(True).alias("fills"))
-    chosen = ranked.join(filler.withColumnRenamed("before", "at"), F.col("source").eqNullSafe(F.col("name")) & (F.col("before") == F.col("at")) & (F.col("size") > 0), "left")
-    copies = (F.col("whole") + (F.col("fits") | F.coalesce("fills", F.lit(False))).cast("long")).cast("long")
-    # A source without room takes no further copy, not even of documents without words.
-    copies = F.when(F.col("room") > 0, copies).otherwise(F.col("whole"))
+    order = [F.col("source").asc_nulls_last(), F.col("priority"), F.col("doc_id"), F.col("size")]
+    left, taken = rows.withColumn("gap", F.col("room")), []
+    for _ in range(PASSES):
+        ranked, _ = in_order(left.where(F.col("size") <= F.col("gap")), order, F.col("size"))
+        passed = left.where(F.col("size") > F.col("gap"))
+        # The words of a source start where its first row does.
+        starts = ranked.groupBy("source").agg(F.min("before").alias("start")).withColumnRenamed("source", "name")
+        ranked = ranked.join(starts, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+        fits = F.col("before") - F.col("start") + F.col("size") <= F.col("gap")
+        ranked = stored(ranked.withColumn("fits", fits).drop("before", "start").unionByName(passed.withColumn("fits", F.lit(False))), "ranked")
+        filled = ranked.groupBy("source").agg(F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).alias("filled")).withColumnRenamed("source", "name")
+        taken.append(ranked.where("fits").withColumn("extra", F.lit(1)))
+        left = ranked.where("NOT fits").join(filled, F.col("source").eqNullSafe(F.col("name"))).withColumn("gap", F.col("gap") - F.col("filled")).drop("name", "filled", "fits")
+    taken.append(left.withColumn("extra", F.lit(0)))
+    chosen = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), taken)
+    copies = (F.col("whole") + F.col("extra")).cast("long")
     return chosen.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))

@@ -229,7 +229,8 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_RO
     training = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
     training = stored(training.where("text IS NOT NULL").dropDuplicates(["text"]), "training")
     known = {stem: 1.0 for stem in INSULTS}
-    grammar = ToxicityGrammar(known | {s: w for s, w in _learn_stems(training).items() if s not in known})
+    unexplained = training.mapInArrow(_strengths(ToxicityGrammar(known), ["text", "toxic"]), "text string, toxic int, strength double").where("strength = 0")
+    grammar = ToxicityGrammar(known | _learn_stems(stored(unexplained.select("text", "toxic"), "unexplained")))
     rows = training.mapInArrow(_strengths(grammar, ["toxic"]), "toxic int, strength double").collect()
     toxic = np.array([r["toxic"] for r in rows], float)
     if 0 < toxic.sum() < len(toxic):
