@@ -104,7 +104,7 @@ def _contents(s: _Sketcher) -> Callable:
 
 
 def _confirmer(s: _Sketcher, percent: int) -> Callable:
-    """Compare every document of one block with those of another until one link is found."""
+    """Compare every document of one block with those of another until it has a link to each component there."""
     floor = percent / 100
     floor -= SLACK * (floor * (1 - floor) / (s.bands * s.rows)) ** 0.5
 
@@ -120,16 +120,16 @@ def _confirmer(s: _Sketcher, percent: int) -> Callable:
                     likely = np.flatnonzero(alike >= floor)
                     if not len(likely):
                         continue
-                    mine = s.shingles(np.frombuffer(probe["words"], np.uint32))
+                    mine, linked = s.shingles(np.frombuffer(probe["words"], np.uint32)), {probe["root"]}
                     for j in likely[np.argsort(-alike[likely], kind="stable")].tolist():
-                        if probe["node"] == theirs[j]["node"]:
+                        if theirs[j]["root"] in linked:
                             continue
                         if j not in sets:
                             sets[j] = s.shingles(np.frombuffer(theirs[j]["words"], np.uint32))
                         both = len(np.intersect1d(mine, sets[j], assume_unique=True))
                         if 100 * both >= percent * (len(mine) + len(sets[j]) - both):
                             found.append((probe["node"], theirs[j]["node"]))
-                            break
+                            linked.add(theirs[j]["root"])
             yield pa.RecordBatch.from_arrays([pa.array([x[n] for x in found], pa.int64()) for n in (0, 1)], ["a", "b"])
 
     return run
@@ -139,15 +139,15 @@ def _blocks(members: DataFrame, contents: DataFrame, name: str) -> DataFrame:
     """Members of each team with their contents, in blocks of about ``BLOCK`` whatever the size of the team."""
     sizes = members.groupBy("team").agg(F.count(F.lit(1)).alias("size"))
     dealt = members.join(sizes, "team").withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)))
-    packed = dealt.join(contents, "node").groupBy("team", "block").agg(F.collect_list(F.struct("node", "signature", "words")).alias(name))
+    packed = dealt.join(contents, "node").groupBy("team", "block").agg(F.collect_list(F.struct("node", "root", "signature", "words")).alias(name))
     return packed.drop("block")
 
 
 def _confirmed(probes: DataFrame, teams: DataFrame, contents: DataFrame, s: _Sketcher, percent: int) -> DataFrame:
-    """Links ``a, b`` between probes ``team, node`` and the members ``team, node`` of their teams.
+    """Links ``a, b`` between probes and the members of their teams, both ``team, node, root``.
 
-    Every probe is compared with every member; one link per probe and block
-    is enough to join the probe to the team.
+    Every probe is compared with every member of another component (``root``);
+    one link to each component is enough.
     """
     pairs = _blocks(probes, contents, "ours").join(_blocks(teams, contents, "theirs"), "team")
     return stored(pairs.select("ours", "theirs").mapInArrow(_confirmer(s, percent), "a long, b long"), "links")
@@ -175,6 +175,20 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``bucket, node, root, largest`` for the buckets that hold several components.
+
+    A component goes by its root; a node without links is one of its own.
+    ``largest`` is the root of the bucket's largest component.
+    """
+    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
+    placed = members.select("bucket", "node").join(roots.join(sizes, "root"), "node", "left")
+    placed = placed.withColumns({"root": F.coalesce("root", "node"), "members": F.coalesce("members", F.lit(1))})
+    rank = F.struct("members", "root")
+    buckets = placed.groupBy("bucket").agg(F.min(rank).alias("least"), F.max(rank).alias("most")).where("least != most")
+    return stored(placed.join(buckets.select("bucket", F.col("most.root").alias("largest")), "bucket").drop("members"), "open")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles have a Jaccard similarity of at least ``percent`` in 100.
 
@@ -189,9 +203,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     3. In each bucket all nodes are candidates of one of them.  Each node
        follows the two that it shares most buckets with.  Signatures rule out
        what is clearly unlike; full shingle sets confirm the rest.
-    4. Links give components.  Where a bucket still holds several, the nodes of
-       the smaller ones are compared with all nodes of the larger ones, in blocks,
-       so that no link between the components of a bucket is missed and no group needs all its pairs.
+    4. Links give components.  Where a bucket still holds several, the nodes
+       outside the largest are compared with all of its nodes, then with each
+       other, both in blocks.  So no link between nodes of one bucket is
+       missed, and a group that hangs together never needs all its pairs.
 
     Texts that are null or have no words have no shingles and link to nothing.
     Rows that share a ``doc_id`` are separate documents.  An empty table gives an empty result.
@@ -212,24 +227,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     hits = members.where("node != team").groupBy("node", "team").agg(F.count(F.lit(1)).alias("hits"))
     best = Window.partitionBy("node").orderBy(F.desc("hits"), "team")
-    followers = hits.withColumn("place", F.row_number().over(best)).where("place <= 2").select("team", "node")
-    leaders = followers.select("team").distinct().withColumn("node", F.col("team"))
+    followers = hits.withColumn("place", F.row_number().over(best)).where("place <= 2").select("team", "node", F.col("node").alias("root"))
+    leaders = followers.select("team").distinct().select("team", F.col("team").alias("node"), F.col("team").alias("root"))
     links = _confirmed(followers, leaders, contents, s, percent)
 
     roots = components(links)
-    placed = members.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    in_bucket = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("here"))
-    mixed = in_bucket.groupBy("bucket").agg(F.count(F.lit(1)).alias("roots")).where("roots > 1").select("bucket")
-    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
-    open_ = stored(placed.join(mixed, "bucket").join(sizes, "root", "left").withColumn("members", F.coalesce("members", F.lit(1))), "open")
-    teams = open_.select("bucket", F.col("root").alias("team"), F.col("members").alias("team_size")).distinct()
-    larger = (F.col("team_size") > F.col("members")) | ((F.col("team_size") == F.col("members")) & (F.col("team") < F.col("root")))
-    probes = stored(open_.join(teams, "bucket").where(larger).select("team", "node").distinct(), "probes")
-    everyone = roots.union(open_.where("members = 1").select("node", "root").distinct()).select(F.col("root").alias("team"), "node")
-    more = _confirmed(probes, everyone.join(probes.select("team").distinct(), "team", "left_semi"), contents, s, percent)
-
-    groups = components(links.union(more)) if not more.isEmpty() else roots
-    named = nodes.select("node", F.col("doc_id").alias("lowest")).join(groups, "node", "left")
+    rest = _open_buckets(members, roots).where("root != largest")
+    probes = stored(rest.select(F.col("largest").alias("team"), "node", "root").distinct(), "probes")
+    alone = probes.select("team").distinct().join(roots, F.col("team") == F.col("node"), "left_anti").select("team", F.col("team").alias("node"), F.col("team").alias("root"))
+    teams = roots.select(F.col("root").alias("team"), "node", "root").join(probes.select("team").distinct(), "team", "left_semi").union(alone)
+    links = links.union(_confirmed(probes, teams, contents, s, percent))
+
+    roots = components(links)
+    rest = rest.select(F.col("bucket").alias("team"), "node").join(roots, "node", "left").select("team", "node", F.coalesce("root", "node").alias("root"))
+    several = rest.groupBy("team").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    rest = stored(rest.join(several.select("team"), "team"), "rest")
+    links = links.union(_confirmed(rest, rest, contents, s, percent))
+
+    roots = components(links)
+    named = nodes.select("node", F.col("doc_id").alias("lowest")).join(roots, "node", "left")
     named = named.withColumn("root", F.coalesce("root", "node"))
     lowest = named.groupBy("root").agg(F.min("lowest").alias("component_id"))
     classes = named.join(lowest, "root").select("node", "component_id")
