@@ -83,10 +83,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     rows = rows.withColumn("priority", pareto_priority(F.col("chance"), F.col("doc_id"), F.col("size")))
     order = [F.col("source").asc_nulls_last(), F.col("priority"), F.col("doc_id"), F.col("size")]
+    fitting = (F.col("gap") >= 1) & (F.col("size") <= F.col("gap"))
     left, taken = rows.withColumn("gap", F.col("room")), []
     for _ in range(PASSES):
-        ranked, _ = in_order(left.where(F.col("size") <= F.col("gap")), order, F.col("size"))
-        passed = left.where(F.col("size") > F.col("gap"))
+        ranked, _ = in_order(left.where(fitting), order, F.col("size"))
+        passed = left.where(~fitting)
         # The words of a source start where its first row does.
         starts = ranked.groupBy("source").agg(F.min("before").alias("start")).withColumnRenamed("source", "name")
         ranked = ranked.join(starts, F.col("source").eqNullSafe(F.col("name"))).drop("name")

@@ -116,6 +116,8 @@ def _packer(round_: int, last: bool, capacity: int) -> Callable:
         bins, offsets, room = best_fit(lengths, capacity)
         certified = len(room) <= fewest_bins(lengths, capacity)
         done = np.full(len(room), True) if certified or last else room == 0
+        if not last:
+            done[room.argmax()] = room.max() == 0
         base = (round_ << 56) + (TaskContext.get().partitionId() << 32)
         out = table.append_column("sequence_id", pa.array(base + bins)).append_column("offset", pa.array(offsets)).append_column("done", pa.array(done[bins]))
         yield from out.to_batches()
@@ -129,17 +131,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, task_pieces: int =
     Takes any table with a ``length`` of 1 to ``capacity``; its other columns
     stay.  Every partition packs its pieces by best-fit decreasing and
     compares its number of bins with a lower bound.  At the bound the packing
-    is final.  Otherwise only its full bins are; the pieces of bins with gaps
-    are exchanged with other partitions and packed again, in ever fewer tasks,
-    until every partition meets its bound or the rounds end.
+    is final but for the emptiest bin.  Otherwise only full bins are; the other pieces
+    are exchanged with other partitions and packed again, in fewer and up to
+    16 times larger tasks, until every partition meets its bound, one task
+    packs all that is left, or the rounds end.
     """
     left = stored(pieces, "pieces")
     columns = left.columns
     final = []
     for round_ in range(1, ROUNDS + 1):
         count = left.count()
-        tasks = max(1, -(-count // task_pieces))
-        last = round_ == ROUNDS
+        tasks = max(1, -(-count // (task_pieces << (round_ - 1))))
+        last = round_ == ROUNDS or tasks == 1
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in left.schema) + ", sequence_id long, offset long, done boolean"
         packed = stored(left.repartition(tasks).mapInArrow(_packer(round_, last, capacity), schema), "packed")
         final.append(packed.where("done").drop("done"))
