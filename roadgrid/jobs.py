@@ -59,7 +59,7 @@ def relation_member_lengths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_dropped_entities(spark: SparkSession, root: str) -> DataFrame:
-    return E.audit_dropped_entities(_entities(spark, root), warn=False)
+    return E.audit_dropped_entities(_entities(spark, root))
 
 
 def validate_node_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +204,10 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return RR.documents(read_table(spark, root, "bench_result_files"))
 
 
-def scan_run_results(spark: SparkSession, root: str) -> DataFrame:
+def scan_run_results(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Result rows; files that are no result document are listed in ``quarantine_dir``."""
+    bad = RR.quarantined(read_table(spark, root, "bench_result_files"))
+    bad.write.parquet(quarantine_dir or scratch_path(spark, "result-quarantine"))
     return RUNS.scan_run_results(_documents(spark, root))
 
 
@@ -221,12 +224,27 @@ def sink_run_results(spark: SparkSession, root: str, out_dir: str | None = None)
     return RUNS.scan_run_results(RR.documents(RR.read_result_files(spark, f"{folder.rstrip('/')}/*.json")))
 
 
-def analyze_run(spark: SparkSession, root: str) -> DataFrame:
-    return RUNS.analyze_run(_documents(spark, root))
+def analyze_run(spark: SparkSession, root: str, out_dir: str | None = None, baseline: str | None = None) -> DataFrame:
+    """Summarise each run; write its statistics CSV below ``out_dir/stats``.
+
+    With the path of a ``baseline`` document, every other run's query means
+    are compared with it in ``out_dir/baseline``.
+    """
+    out = (out_dir or scratch_path(spark, "run-analysis")).rstrip("/")
+    docs = _documents(spark, root)
+    RUNS.write_stats_csv(RUNS.stats_csv_rows(docs), f"{out}/stats")
+    if baseline is not None:
+        RUNS.compare_documents(docs, baseline).write.parquet(f"{out}/baseline")
+    return RUNS.analyze_run(docs)
 
 
-def compare_runs(spark: SparkSession, root: str) -> DataFrame:
-    return RUNS.compare_runs(_documents(spark, root))
+def compare_runs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """First and last mean of every query; the history of all runs goes to ``out_dir/history`` and ``out_dir/trend``."""
+    out = (out_dir or scratch_path(spark, "run-comparison")).rstrip("/")
+    docs = _documents(spark, root)
+    RUNS.document_query_history(docs).write.parquet(f"{out}/history")
+    RUNS.document_run_trend(docs).write.parquet(f"{out}/trend")
+    return RUNS.compare_runs(docs)
 
 
 def run_configs(spark: SparkSession, root: str) -> DataFrame:
@@ -253,8 +271,11 @@ def nearby_way_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 # Sources, sinks and extract jobs ------------------------------------------------
 
-def scan_osm_xml(spark: SparkSession, root: str) -> DataFrame:
-    return X.entities_from_documents(read_table(spark, root, "osm_xml_extracts"))
+def scan_osm_xml(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Entity rows of all tiles; malformed documents are listed in ``quarantine_dir``."""
+    docs = read_table(spark, root, "osm_xml_extracts")
+    X.quarantined(docs).write.parquet(quarantine_dir or scratch_path(spark, "xml-quarantine"))
+    return X.entities_from_documents(docs)
 
 
 def xml_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -291,14 +312,12 @@ def major_way_buffers(spark: SparkSession, root: str) -> DataFrame:
 # Streaming jobs, run to completion over a table read as a stream ---------------------
 
 def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the data folder read as a file stream (the folder, filtered to its file)."""
+    """A table of the data folder read as a file stream, whether it is one file or a folder of them.
+
+    The braces make the path a pattern: a stream takes a single file only from a pattern.
+    """
     schema = read_table(spark, root, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(root)
-    )
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root.rstrip('/')}/{{{name}}}.parquet")
 
 
 def timing_stats_stream(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

@@ -12,9 +12,8 @@ The way build is one pass of equi-joins and one ordered aggregation:
    ``row_number() = 1`` filter keeps one row per way and map task before
    the shuffle, so copies and old versions never travel;
 2. ``posexplode`` the current refs into ``(way_id, pos, node_id)`` and join
-   them to current node coordinates on ``node_id`` (nodes are aggregated to
-   one row per id and come out partitioned by it, so only the refs
-   shuffle; adaptive execution splits a node id referenced very often);
+   them to current node coordinates on ``node_id``; both sides shuffle right
+   below the join, so adaptive execution can split a node id referenced very often;
 3. group by ``way_id`` collecting ``(pos, x, y)`` in ``pos`` order;
 4. join to the current way rows ``(id, tags)``, which are partitioned by
    the way id already, like the aggregate.
@@ -67,7 +66,10 @@ def resolve_way_vertices(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     ordered = F.array_sort(F.collect_list(F.struct("pos", "x", "y")))
     vertices = F.transform(ordered, lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
-    return refs.join(nodes, "node_id").groupBy("way_id").agg(vertices.alias("vertices"))
+    # An id that went through an expression is shuffled anew right below the
+    # join, which lets adaptive execution split a node that very many ways share.
+    fresh = nodes.select(F.col("node_id").bitwiseXOR(F.lit(0).cast("bigint")).alias("node_id"), "x", "y")
+    return refs.join(fresh, "node_id").groupBy("way_id").agg(vertices.alias("vertices"))
 
 
 def build_ways(entities: DataFrame, nodes: DataFrame | None = None) -> DataFrame:

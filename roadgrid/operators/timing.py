@@ -324,18 +324,32 @@ def timing_density(samples: DataFrame, points: int = 100) -> DataFrame:
     return terms.groupBy(*GROUP, "point_no").agg(F.first("x").alias("x"), F.sum("k").alias("density"))
 
 
+#: Evenly spaced quantiles that an approximate figure is read from.
+QUANTILE_STEPS = 200
+
+
 def approx_timing_quantiles(samples: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median, p95 and p99 per run and query from a mergeable quantile sketch.
 
     ``percentile_approx`` keeps a bounded summary per group and merges
     partial summaries across tasks, so a group of any size never has to sit
-    in one task.  The rank error is at most ``count / accuracy``.
+    in one task.  It gives ``QUANTILE_STEPS`` evenly spaced stored samples;
+    each figure interpolates between the two around its rank
+    ``p * (count - 1)``.  Groups of up to half as many samples are exact,
+    larger ones are off by less than one step.
     """
+    steps = [i / QUANTILE_STEPS for i in range(1, QUANTILE_STEPS + 1)]
     agg = samples.groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("count"),
-        F.percentile_approx("seconds", [0.5, 0.95, 0.99], accuracy).alias("q"),
+        F.percentile_approx("seconds", steps, accuracy).alias("q"),
     )
-    return agg.select(*GROUP, "count", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
+
+    def at(p: float) -> Column:
+        rank = F.lit(p) * (F.col("count") - 1)
+        low, high = (F.element_at("q", F.ceil(QUANTILE_STEPS * (k + 0.5) / F.col("count")).cast("int")) for k in (F.floor(rank), F.ceil(rank)))
+        return low + (high - low) * (rank - F.floor(rank))
+
+    return agg.select(*GROUP, "count", at(0.5).alias("p50"), at(0.95).alias("p95"), at(0.99).alias("p99"))
 
 
 def regression_report(samples: DataFrame) -> DataFrame:

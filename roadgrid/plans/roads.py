@@ -131,9 +131,9 @@ def named_centroids(ways: DataFrame, limit: int | None = 100) -> DataFrame:
 def lanes_number(text):
     """Lanes text read as a whole number: optional sign, surrounding white space
     ignored, within INT range; anything else is NULL."""
-    t = F.trim(text)
-    whole = t.rlike(r"^[+-]?[0-9]{1,18}$")
-    as_long = F.when(whole, t.try_cast("bigint"))
+    sign = F.regexp_extract(text, r"^\s*([+-]?)[0-9]+\s*$", 1)
+    digits = F.regexp_extract(text, r"^\s*[+-]?0*([0-9]+)\s*$", 1)
+    as_long = F.when(F.length(digits).between(1, 10), F.concat(sign, digits).try_cast("bigint"))
     return F.when(as_long.between(-2147483648, 2147483647), as_long.cast("int"))
 
 

@@ -64,12 +64,12 @@ MAJOR_WAYS_SQL = BUILT_WAYS_CTE + """
 SELECT id, tags['name'] AS road_name, tags['highway'] AS highway_type, tags['ref'] AS road_ref, length
 FROM ways WHERE tags['highway'] IN ('primary', 'secondary', 'tertiary') ORDER BY length DESC"""
 
-WAYS_BY_LANES_SQL = BUILT_WAYS_CTE + """
+WAYS_BY_LANES_SQL = BUILT_WAYS_CTE + r"""
 SELECT id, tags['name'] AS road_name, tags['highway'] AS highway_type, tags['lanes'] AS num_lanes, length
 FROM ways WHERE tags['name'] IS NOT NULL AND tags['lanes'] IS NOT NULL
-ORDER BY CASE WHEN regexp_full_match(trim(tags['lanes']), '[+-]?[0-9]{1,18}')
-              AND CAST(trim(tags['lanes']) AS BIGINT) BETWEEN -2147483648 AND 2147483647
-         THEN CAST(trim(tags['lanes']) AS BIGINT) END DESC NULLS LAST"""
+ORDER BY CASE WHEN regexp_full_match(tags['lanes'], '\s*[+-]?0*[0-9]{1,10}\s*')
+              AND CAST(regexp_replace(tags['lanes'], '\s', '', 'g') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(regexp_replace(tags['lanes'], '\s', '', 'g') AS HUGEINT) END DESC NULLS LAST"""
 
 CLASS_PROFILE_SQL = BUILT_WAYS_CTE + """
 SELECT tags['highway'] AS highway_type, CAST(count(*) AS BIGINT) AS segment_count,

@@ -33,6 +33,7 @@ import pyarrow.parquet as pq
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql import types as T
 from pyspark.sql.types import StructType
@@ -68,6 +69,10 @@ class StagedFile(WriterCommitMessage):
     rows: int
 
 
+#: Rows in a row group; a task holds no more of them than that.
+ROW_GROUP = 64 * 1024
+
+
 class GeoParquetWriter(DataSourceArrowWriter):
     """Per task: encode geometry to WKB, add bbox, write one staged file."""
 
@@ -76,6 +81,7 @@ class GeoParquetWriter(DataSourceArrowWriter):
         self.staging = options["staging_dir"]
         self.job = options["job_id"]
         self.geometry = options.get("geometry_column", "geometry")
+        self.schema = schema
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> StagedFile:
         from pyspark import TaskContext
@@ -87,9 +93,10 @@ class GeoParquetWriter(DataSourceArrowWriter):
         staged = _join(self.staging, f"{name}.attempt-{attempt}-{uuid.uuid4().hex[:8]}")
         fs, p = _filesystem(staged)
         rows = 0
+        writer = None
         types: set[str] = set()
         box = [float("inf"), float("inf"), float("-inf"), float("-inf")]
-        tables = []
+        waiting: list[pa.Table] = []
         for batch in iterator:
             if batch.num_rows == 0:
                 continue
@@ -108,30 +115,36 @@ class GeoParquetWriter(DataSourceArrowWriter):
                 names.append(f.name)
             cols.append(pa.StructArray.from_arrays([pa.array(v) for v in (x0, y0, x1, y1)], fields=list(BBOX_TYPE)))
             names.append("bbox")
-            tables.append(pa.Table.from_arrays(cols, names=names))
+            waiting.append(pa.Table.from_arrays(cols, names=names))
             rows += batch.num_rows
-        if tables:
-            table = pa.concat_tables(tables)
-            geo = {
-                "version": GEO_VERSION,
-                "primary_column": self.geometry,
-                "columns": {
-                    self.geometry: {
-                        "encoding": "WKB",
-                        "geometry_types": sorted(types),
-                        "bbox": [float(v) for v in box],
-                        "covering": {"bbox": {k: ["bbox", k] for k in ("xmin", "ymin", "xmax", "ymax")}},
-                    }
-                },
-            }
-            meta = dict(table.schema.metadata or {})
-            meta[b"geo"] = json.dumps(geo).encode()
-            table = table.replace_schema_metadata(meta)
-            with fs.open_output_stream(p) as out:
-                writer = pq.ParquetWriter(out, table.schema, compression="zstd")
-                writer.write_table(table, row_group_size=64 * 1024)
-                writer.close()
-        return StagedFile(staged=staged if tables else "", final=_join(self.target, name), rows=rows)
+            if writer is None:
+                out = fs.open_output_stream(p)
+                writer = pq.ParquetWriter(out, waiting[0].schema, compression="zstd")
+            if sum(t.num_rows for t in waiting) >= ROW_GROUP:
+                writer.write_table(pa.concat_tables(waiting), row_group_size=ROW_GROUP)
+                waiting = []
+        if writer is not None:
+            if waiting:
+                writer.write_table(pa.concat_tables(waiting), row_group_size=ROW_GROUP)
+            writer.add_key_value_metadata({"geo": self.geo(types, box)})
+            writer.close()
+            out.close()
+        return StagedFile(staged=staged if rows else "", final=_join(self.target, name), rows=rows)
+
+    def geo(self, types: set[str], box: list[float] | None) -> str:
+        """The footer that declares the geometry column; an empty file has no bounding box."""
+        column = {"encoding": "WKB", "geometry_types": sorted(types), "covering": {"bbox": {k: ["bbox", k] for k in ("xmin", "ymin", "xmax", "ymax")}}}
+        if box is not None:
+            column["bbox"] = [float(v) for v in box]
+        return json.dumps({"version": GEO_VERSION, "primary_column": self.geometry, "columns": {self.geometry: column}})
+
+    def write_empty(self) -> None:
+        """One file without rows, so that an empty layer keeps its schema."""
+        fields = [pa.field(f.name, pa.binary()) if f.name == self.geometry else f for f in to_arrow_schema(self.schema)]
+        schema = pa.schema([*fields, pa.field("bbox", BBOX_TYPE)], metadata={"geo": self.geo(set(), None)})
+        fs, p = _filesystem(_join(self.target, f"part-00000-{self.job}.parquet"))
+        with fs.open_output_stream(p) as out:
+            pq.write_table(schema.empty_table(), out)
 
     def commit(self, messages: list[StagedFile]) -> None:
         for m in messages:
@@ -139,6 +152,8 @@ class GeoParquetWriter(DataSourceArrowWriter):
                 fs, src = _filesystem(m.staged)
                 _, dst = _filesystem(m.final)
                 fs.move(src, dst)
+        if not any(m is not None and m.staged for m in messages):
+            self.write_empty()
         fs, p = _filesystem(self.staging)
         fs.delete_dir(p)
 
@@ -184,15 +199,12 @@ def write_geoparquet(df: DataFrame, path: str, overwrite: bool = False, geometry
     fs.create_dir(_filesystem(staging)[1], recursive=True)
     ship_package(df.sparkSession)
     register(df.sparkSession)
-    (
-        df.write.format(FORMAT)
-        .mode("append")
-        .option("data_dir", data_dir)
-        .option("staging_dir", staging)
-        .option("job_id", job)
-        .option("geometry_column", geometry_column)
-        .save()
-    )
+    options = {"data_dir": data_dir, "staging_dir": staging, "job_id": job, "geometry_column": geometry_column}
+    try:
+        df.write.format(FORMAT).mode("append").options(**options).save()
+    except Exception:
+        fs.delete_dir(p)  # Made above, so a retry finds the target as it was.
+        raise
     mfs, marker = _filesystem(_join(path, CURRENT_MARKER))
     with mfs.open_output_stream(marker) as out:
         out.write(folder.encode())

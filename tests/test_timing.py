@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from conftest import assert_same_rows, data_root, duck
@@ -96,7 +97,5 @@ def test_approx_quantiles_stay_within_rank_error(spark):
         n = len(vals)
         assert r["count"] == n
         for p, v in ((0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])):
-            lo = sum(1 for x in vals if x < v)
-            hi = sum(1 for x in vals if x <= v) - 1
-            target = p * (n - 1)
-            assert lo - 0.01 * n <= target + 1 and hi + 0.01 * n >= target - 1
+            low, high = np.interp([p * (n - 1) - 0.01 * n, p * (n - 1) + 0.01 * n], range(n), vals)
+            assert low - 1e-9 <= v <= high + 1e-9
