@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from roadgrid.functions import geometry as G
 from roadgrid.operators import entities as E
 from roadgrid.operators import layers as L
+from roadgrid.session import scratch_path
 from roadgrid.sources import geoparquet as GP
+from roadgrid.sources import osm_pbf as P
 from roadgrid.sources import osm_xml as X
 
 log = logging.getLogger(__name__)
@@ -64,6 +66,13 @@ def extract_to_layers(entities: DataFrame, out_dir: str, source_name: str, overw
     return spark.createDataFrame(counts, "layer STRING, rows BIGINT")
 
 
+def _decoded(entities: DataFrame) -> DataFrame:
+    """Entities stored once, so that the layers and checks built from them do not decode the extract again."""
+    path = scratch_path(entities.sparkSession, "decoded-entities")
+    entities.write.parquet(path)
+    return entities.sparkSession.read.schema(entities.schema).parquet(path)
+
+
 def xml_extract_to_layers(
     documents: DataFrame, out_dir: str, source_name: str, overwrite: bool = False, quarantine_dir: str | None = None
 ) -> DataFrame:
@@ -72,16 +81,30 @@ def xml_extract_to_layers(
     Entity versions repeated across tiles count once and the highest
     version of each entity wins (as in any decoded extract).
     """
-    bad = X.quarantined(documents)
+    bad = X.quarantined(documents, keys=tuple(k for k in ("extract_id", "file_name") if k in documents.columns))
     if quarantine_dir is not None:
         bad.write.mode("errorifexists").parquet(quarantine_dir)
     n_bad = bad.count()
     if n_bad:
         log.warning("quarantined %d malformed XML documents", n_bad)
-    entities = X.entities_from_documents(documents)
+    entities = _decoded(X.entities_from_documents(documents))
     return extract_to_layers(entities, out_dir, source_name, overwrite=overwrite)
 
 
+def file_to_layers(
+    spark: SparkSession, path: str, out_dir: str, overwrite: bool = False, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Write the layers of a map file, read by its extension: ``.pbf``, or ``.osm`` and ``.xml`` (also compressed).
+
+    The layers take their names from the file's.  Other extensions raise ``ValueError``.
+    """
+    if re.search(r"\.pbf$", path, re.IGNORECASE):
+        return extract_to_layers(_decoded(P.read_pbf(spark, path)), out_dir, path, overwrite=overwrite)
+    if re.search(r"\.(osm|xml)(\.gz|\.bz2)?$", path, re.IGNORECASE):
+        return xml_extract_to_layers(X.read_xml_files(spark, path), out_dir, path, overwrite=overwrite, quarantine_dir=quarantine_dir)
+    raise ValueError(f"no reader for map file: {path}")
+
+
 def export_features(entities: DataFrame, strict: bool = False) -> DataFrame:
     """Current nodes and ways as one feature table ``osm_id, kind, tags, geometry``.
 

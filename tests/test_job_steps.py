@@ -1,7 +1,9 @@
 """What jobs write besides their result, and inputs stored as folders, empty or skewed."""
 
 import glob
+import gzip
 import logging
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from roadgrid.plans import extract as EX
 from roadgrid.plans import roads as R
 from roadgrid.session import scratch_path
 from roadgrid.sources import geoparquet as GP
+from roadgrid.sources import osm_xml
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +98,24 @@ def test_a_node_of_very_many_ways_is_split_over_tasks(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_xml_files_become_layers(spark):
+    """A made-up map file, plain and compressed."""
+    folder = scratch_path(spark, "xml-files")
+    os.makedirs(folder)
+    text = ('<osm version="0.6"><node id="1" version="1" lat="1" lon="2"/><node id="2" version="1" lat="1" lon="3"/>'
+            '<way id="5" version="1"><nd ref="1"/><nd ref="2"/><tag k="highway" v="path"/></way></osm>')
+    for name, opener in (("a.osm", open), ("b.osm.gz", gzip.open)):
+        with opener(f"{folder}/{name}", "wt") as f:
+            f.write(text)
+        written = EX.file_to_layers(spark, f"{folder}/{name}", f"{folder}/out")
+        assert dict(written.collect()) == {"points": 2, "ways": 1}
+    assert GP.read_geoparquet(spark, f"{folder}/out/b_ways").first()["tags"] == {"highway": "path"}
+    with pytest.raises(ValueError):
+        EX.file_to_layers(spark, f"{folder}/c.shp", f"{folder}/out")
+
+
+def test_each_xml_document_is_parsed_once(spark):
+    plan = osm_xml.entities_from_documents(spark.read.parquet(f"{data_root('sf0.001')}/osm_xml_extracts.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("from_xml(") == 1

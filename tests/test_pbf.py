@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
+from roadgrid.plans import extract
 from roadgrid.session import scratch_path
 from roadgrid.sources import osm_pbf
 
@@ -78,3 +79,6 @@ def test_hand_made_file(spark):
     assert w["refs"] == [10, 11, 10] and w["tags"] == {"highway": "primary"} and w["version"] == 2
     r = by[("relation", 200)]
     assert r["refs"] == [100, 11] and r["ref_types"] == ["way", "node"] and r["ref_roles"] == ["outer", ""]
+    out = scratch_path(spark, "pbf-layers")
+    assert dict(extract.file_to_layers(spark, f"{folder}/x.osm.pbf", out).collect()) == {"points": 2, "ways": 1}
+    assert sorted(os.listdir(out)) == ["x_points", "x_ways"]
