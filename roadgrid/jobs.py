@@ -261,12 +261,17 @@ def check_document_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 # Spatial joins ------------------------------------------------------------------
 
+def _nearby(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    ents = _entities(spark, root)
+    return SP.nearby_named_ways(L.build_ways(ents), distance=0.01, limit=limit, tagged=E.current_entities(ents, "way"))
+
+
 def nearby_way_pairs_all(spark: SparkSession, root: str) -> DataFrame:
-    return SP.nearby_named_ways(_ways(spark, root), distance=0.01)
+    return _nearby(spark, root)
 
 
 def nearby_way_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return SP.nearby_named_ways(_ways(spark, root), distance=0.01, limit=100)
+    return _nearby(spark, root, limit=100)
 
 
 # Sources, sinks and extract jobs ------------------------------------------------

@@ -66,3 +66,9 @@ def test_catalogue_runs_every_file(spark):
     listed = spark.read.parquet(f"{root}/bench_queries.parquet").count()
     assert len(rows) == listed
     assert [r["position"] for r in rows] == sorted(r["position"] for r in rows)
+
+
+def test_make_line_keeps_the_order_of_its_points(spark, layer):
+    row = spark.sql("SELECT ST_AsText(ST_MakeLine(array(ST_Point(3D, 4D), NULL, ST_Point(0D, 0D), ST_Point(1D, 0D)))) AS line").first()
+    assert row["line"] == "LINESTRING (3.0 4.0, 0.0 0.0, 1.0 0.0)"
+    assert spark.sql("SELECT ST_MakeLine(array(ST_Point(3D, 4D), NULL)) AS line").first()["line"] is None
