@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from roadgrid.operators import entities as E
 from roadgrid.operators import layers as L
+from roadgrid.operators import road_graph
 from roadgrid.operators import spatial as SP
 from roadgrid.operators import timing as T
+from roadgrid.plans import benchmark, catalogue
 from roadgrid.plans import extract as EX
 from roadgrid.plans import roads as R
 from roadgrid.plans import runs as RUNS
@@ -274,6 +276,17 @@ def nearby_way_pairs(spark: SparkSession, root: str) -> DataFrame:
     return _nearby(spark, root, limit=100)
 
 
+def way_pairs_within(spark: SparkSession, root: str, distance: float = 0.001) -> DataFrame:
+    """Every point with every way closer than ``distance`` degrees."""
+    ents = _entities(spark, root)
+    points = L.located_nodes(ents).withColumnRenamed("node_id", "id")
+    return SP.points_near_lines(points, L.build_ways(ents), distance).withColumnRenamed("line_id", "way_id")
+
+
+def build_road_graph(spark: SparkSession, root: str) -> DataFrame:
+    return road_graph.build_road_graph(_entities(spark, root))
+
+
 # Sources, sinks and extract jobs ------------------------------------------------
 
 def scan_osm_xml(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -298,6 +311,10 @@ def xml_extract_to_layers(spark: SparkSession, root: str, out_dir: str | None =
                                     quarantine_dir=f"{out}/_quarantine")
 
 
+def map_files_to_layers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return EX.map_files_to_layers(read_table(spark, root, "map_files"), out_dir or scratch_path(spark, "map-layers"))
+
+
 def export_point_way_wkb(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     return EX.export_point_way_wkb(_entities(spark, root), out_dir or scratch_path(spark, "features"))
 
@@ -347,11 +364,20 @@ def run_results_stream(spark: SparkSession, root: str, table: str | None = None)
 
 
 def sql_over_view(spark: SparkSession, root: str) -> DataFrame:
-    from roadgrid.plans import catalogue
-
     return catalogue.run_catalogue(_ways(spark, root), read_table(spark, root, "bench_queries"))
 
 
+def spatial_sql_results(spark: SparkSession, root: str) -> DataFrame:
+    """All result rows of the stored spatial SQL texts."""
+    return catalogue.query_results(_ways(spark, root), read_table(spark, root, "spatial_queries"))
+
+
+def run_benchmark(spark: SparkSession, root: str, out_dir: str | None = None, **settings) -> DataFrame:
+    """Time the query catalogue over the way layer; see ``benchmark.run_benchmark`` for the settings."""
+    out = out_dir or scratch_path(spark, "benchmark")
+    return benchmark.run_benchmark(_ways(spark, root), read_table(spark, root, "bench_queries"), out, **settings)
+
+
 # Quarantine lists and per-document comparisons -----------------------------------------
 
 def result_file_quarantine(spark: SparkSession, root: str) -> DataFrame:

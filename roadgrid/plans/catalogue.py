@@ -33,6 +33,22 @@ def expose_way_layer(ways: DataFrame, view_name: str = VIEW_NAME, path: str | No
     return layer
 
 
+def query_results(ways: DataFrame, queries: DataFrame, view_name: str = VIEW_NAME) -> DataFrame:
+    """All result rows of SQL texts run over the way layer: ``query_name, id, label, value``.
+
+    ``queries`` holds ``query_name, sql_text``; each text selects ``id, label, value``.
+    """
+    spark = ways.sparkSession
+    expose_way_layer(ways, view_name)
+    results = [
+        spark.sql(q["sql_text"]).select(
+            F.lit(q["query_name"]).alias("query_name"), F.col("id").cast("bigint").alias("id"), F.col("label").cast("string").alias("label"), F.col("value").cast("double").alias("value")
+        )
+        for q in queries.select("query_name", "sql_text").orderBy("query_name").collect()
+    ]
+    return reduce(DataFrame.unionByName, results, spark.createDataFrame([], "query_name STRING, id BIGINT, label STRING, value DOUBLE"))
+
+
 def run_catalogue(ways: DataFrame, catalogue: DataFrame, view_name: str = VIEW_NAME, in_suite_only: bool = False) -> DataFrame:
     """Row count of every catalogue query run over the way layer.
 

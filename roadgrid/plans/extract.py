@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roadgrid.functions import geometry as G
 from roadgrid.operators import entities as E
 from roadgrid.operators import layers as L
-from roadgrid.session import scratch_path
+from roadgrid.session import stored
 from roadgrid.sources import geoparquet as GP
 from roadgrid.sources import osm_pbf as P
 from roadgrid.sources import osm_xml as X
@@ -66,13 +66,6 @@ def extract_to_layers(entities: DataFrame, out_dir: str, source_name: str, overw
     return spark.createDataFrame(counts, "layer STRING, rows BIGINT")
 
 
-def _decoded(entities: DataFrame) -> DataFrame:
-    """Entities stored once, so that the layers and checks built from them do not decode the extract again."""
-    path = scratch_path(entities.sparkSession, "decoded-entities")
-    entities.write.parquet(path)
-    return entities.sparkSession.read.schema(entities.schema).parquet(path)
-
-
 def xml_extract_to_layers(
     documents: DataFrame, out_dir: str, source_name: str, overwrite: bool = False, quarantine_dir: str | None = None
 ) -> DataFrame:
@@ -87,7 +80,7 @@ def xml_extract_to_layers(
     n_bad = bad.count()
     if n_bad:
         log.warning("quarantined %d malformed XML documents", n_bad)
-    entities = _decoded(X.entities_from_documents(documents))
+    entities = stored(X.entities_from_documents(documents), "decoded-entities")
     return extract_to_layers(entities, out_dir, source_name, overwrite=overwrite)
 
 
@@ -99,12 +92,56 @@ def file_to_layers(
     The layers take their names from the file's.  Other extensions raise ``ValueError``.
     """
     if re.search(r"\.pbf$", path, re.IGNORECASE):
-        return extract_to_layers(_decoded(P.read_pbf(spark, path)), out_dir, path, overwrite=overwrite)
+        return extract_to_layers(stored(P.read_pbf(spark, path), "decoded-entities"), out_dir, path, overwrite=overwrite)
     if re.search(r"\.(osm|xml)(\.gz|\.bz2)?$", path, re.IGNORECASE):
         return xml_extract_to_layers(X.read_xml_files(spark, path), out_dir, path, overwrite=overwrite, quarantine_dir=quarantine_dir)
     raise ValueError(f"no reader for map file: {path}")
 
 
+def map_files_to_layers(files: DataFrame, out_dir: str) -> DataFrame:
+    """Write the point and way layer of every map file in a table ``file_id, file_path, content``.
+
+    Paths ending in ``.osm`` are read as XML and those in ``.pbf`` as binary.
+    A file's layers are ``<out_dir>/<file_id>/<stem>_points`` and ``_ways``,
+    built from its own entities alone and written even when empty; an existing
+    target fails the job.  Damaged files add nothing and are listed in
+    ``<out_dir>/_damaged``, files with another ending in ``<out_dir>/_unsupported``.
+
+    All files are decoded in one pass.  Returns the written rows of all files:
+    ``file_id, layer, id, tags, vertices``.
+    """
+    spark, out = files.sparkSession, out_dir.rstrip("/")
+    is_xml, is_pbf = F.col("file_path").endswith(".osm"), F.col("file_path").endswith(".pbf")
+    xml = X.document_entities(files.where(is_xml).select("file_id", F.col("content").cast("string").alias("xml")), keys=("file_id",))
+    xml = xml.withColumn("damaged", ~F.col("well_formed")).drop("well_formed")
+    decoded = P.entities_from_contents(files.where(is_pbf)).select(xml.columns).unionByName(xml)
+    path = f"{out}/_entities"
+    decoded.repartition("file_id", F.pmod(F.xxhash64("id"), F.lit(16))).write.partitionBy("file_id").parquet(path)
+    entities = spark.read.schema(decoded.schema).parquet(path)
+
+    listed = files.select("file_id", "file_path")
+    damaged = entities.where("damaged").select("file_id").distinct()
+    listed.where(is_xml | is_pbf).join(damaged, "file_id", "left_semi").write.parquet(f"{out}/_damaged")
+    listed.where(~(is_xml | is_pbf)).write.parquet(f"{out}/_unsupported")
+
+    # One name for each file reaches the driver, as each file has datasets of its own.
+    good = listed.where(is_xml | is_pbf).join(damaged, "file_id", "left_anti").collect()
+    for file in good:
+        own = entities.where((F.col("file_id") == file["file_id"]) & F.col("kind").isNotNull()).drop("file_id", "damaged")
+        target = f"{out}/{file['file_id']}/{layer_stem(file['file_path'])}"
+        GP.write_geoparquet(points_for_layer(own), f"{target}_points")
+        GP.write_geoparquet(ways_for_layer(own), f"{target}_ways")
+
+    if not good:
+        return spark.createDataFrame([], "file_id BIGINT, layer STRING, id BIGINT, tags MAP<STRING, STRING>, vertices ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>")
+    written = GP.read_geoparquet(spark, f"{out}/[0-9]*/*_{{points,ways}}")
+    place = r"/(-?\d+)/[^/]+_(points|ways)/[^/]+$"
+    return written.select(
+        F.regexp_extract("_metadata.file_path", place, 1).cast("bigint").alias("file_id"), F.regexp_extract("_metadata.file_path", place, 2).alias("layer"),
+        "id", "tags", F.col("geometry.parts")[0].alias("vertices"),
+    )
+
+
 def export_features(entities: DataFrame, strict: bool = False) -> DataFrame:
     """Current nodes and ways as one feature table ``osm_id, kind, tags, geometry``.
 

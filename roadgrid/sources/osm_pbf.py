@@ -28,7 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FORMAT = "osm_pbf"
@@ -197,7 +197,7 @@ def decode_block(data: bytes, rows: _Rows) -> None:
             lon_off = _signed64(val)
 
     def coord(v, off):
-        return 1e-9 * (off + gran * v)
+        return (off + gran * v) / 1e9  # Divided, so that it equals the decimal text of the same place.
 
     for g in groups:
         for num, _, val in fields(g):
@@ -275,8 +275,8 @@ def _dense(buf: bytes, strings, rows: _Rows, gran, lat_off, lon_off, date_gran)
                     info["uid"] = np.cumsum(zigzag(raw))
                 elif n == 5:
                     info["user_sid"] = np.cumsum(zigzag(raw))
-    lat = 1e-9 * (lat_off + gran * lats.astype(np.float64)) if len(lats) else lats
-    lon = 1e-9 * (lon_off + gran * lons.astype(np.float64)) if len(lons) else lons
+    lat = (lat_off + gran * lats.astype(np.float64)) / 1e9 if len(lats) else lats
+    lon = (lon_off + gran * lons.astype(np.float64)) / 1e9 if len(lons) else lons
     # keys_vals: k v k v ... 0 per node (one 0 ends each node's tags).
     k = 0
     for i, nid in enumerate(ids.tolist()):
@@ -295,6 +295,56 @@ def _dense(buf: bytes, strings, rows: _Rows, gran, lat_off, lon_off, date_gran)
         )
 
 
+# Whole files --------------------------------------------------------------------------
+
+#: What the bytes of a damaged file can raise.
+DAMAGE = (ValueError, IndexError, KeyError, TypeError, struct.error, zlib.error, OverflowError, pa.ArrowException)
+
+
+def decode_file(content: bytes) -> list[pa.RecordBatch]:
+    """The entities of a whole file, one batch for each block; a damaged file raises one of ``DAMAGE``."""
+    batches, pos = [], 0
+    while pos < len(content):
+        (header_size,) = struct.unpack(">I", content[pos : pos + 4])
+        start = pos + 4 + header_size
+        header = {num: val for num, _, val in fields(content[pos + 4 : start])}
+        pos = start + header[3]
+        if pos > len(content):
+            raise ValueError("the file ends inside a block")
+        if bytes(header[1]) == b"OSMData":
+            rows = _Rows()
+            decode_block(_blob_data(content[start:pos]), rows)
+            batches.append(rows.batch())
+    if not pos:
+        raise ValueError("the file is empty")
+    return batches
+
+
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_id, content in zip(batch.column(0), batch.column(1)):
+            try:
+                decoded, damaged = decode_file(content.as_py() or b""), False
+            except DAMAGE:
+                decoded, damaged = [], True
+            for rows in decoded or [_Rows().batch()]:
+                # A file without entities still has one row that tells its state.
+                rows = rows if rows.num_rows else pa.RecordBatch.from_pylist([{}], schema=ARROW_SCHEMA)
+                n = rows.num_rows
+                yield pa.RecordBatch.from_arrays([pa.array([file_id.as_py()] * n, pa.int64()), pa.array([damaged] * n), *rows.columns], ["file_id", "damaged", *ARROW_SCHEMA.names])
+
+
+def entities_from_contents(files: DataFrame) -> DataFrame:
+    """Entities of whole files held in a table ``file_id, content``: ``file_id, damaged`` and the entity columns.
+
+    A damaged file, or one without entities, has a single row without a kind.
+    """
+    from roadgrid.session import ship_package
+
+    ship_package(files.sparkSession)
+    return files.select("file_id", "content").mapInArrow(_decode_files, "file_id BIGINT, damaged BOOLEAN, " + SCHEMA)
+
+
 # Data source --------------------------------------------------------------------------
 
 def _fs(path: str):
