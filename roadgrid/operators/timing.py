@@ -13,8 +13,7 @@ is grouped by run, so one job covers any number of runs.
 
 No result needs a whole run or query in one task: moments are partial
 aggregates, and percentiles and sample numbers come from
-:mod:`roadgrid.operators.ranking`, which splits groups larger than
-``max_group_rows`` over many tasks.
+:mod:`roadgrid.operators.ranking`, which spreads every group over many tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadgrid.operators.ranking import MAX_GROUP_ROWS, exact_percentiles, largest_group, with_group_rank
+from roadgrid.operators.ranking import exact_percentiles, with_group_rank
 
 GROUP = ["run_label", "query_name"]
 PERCENTILES = (0.25, 0.5, 0.75, 0.95, 0.99)
@@ -54,14 +53,14 @@ def _cv(stdev: Column, mean: Column) -> Column:
     return F.when(mean > 0, stdev / mean).otherwise(F.lit(0.0))
 
 
-def sample_rows(samples: DataFrame, max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
+def sample_rows(samples: DataFrame) -> DataFrame:
     """Number each kept sample 1.. by ``execution_no`` within run and query."""
     numbered = with_group_rank(
         samples.select(*GROUP, "execution_no", "sample_id", "seconds"),
         GROUP,
         ["execution_no", "sample_id"],
+        bucket=F.floor(F.col("execution_no") / 4096),
         name="sample_no",
-        max_group_rows=max_group_rows,
     )
     return numbered.select(
         "run_label",
@@ -107,24 +106,19 @@ def _finish_stats(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def timing_stats(samples: DataFrame, max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
+def timing_stats(samples: DataFrame) -> DataFrame:
     """Full statistics per run and query; groups without samples have no row.
 
-    When every group has at most ``max_group_rows`` samples, one aggregate
-    computes moments and percentiles together.  Otherwise moments come from
-    a partial aggregate and percentiles from the distributed route of
-    :func:`exact_percentiles`, and the two meet on one row per group.
+    Moments come from a partial aggregate and percentiles from
+    :func:`exact_percentiles`; the two meet on one row per group.
     """
     kept = samples.filter(F.col("seconds").isNotNull())
-    if max_group_rows is not None and largest_group(kept, GROUP) <= max_group_rows:
-        pct = F.percentile("seconds", F.array(*[F.lit(p) for p in PERCENTILES])).alias("_pct")
-        return _finish_stats(kept.groupBy(*GROUP).agg(*stats_aggregates(), pct), GROUP)
     agg = kept.groupBy(*GROUP).agg(*stats_aggregates())
-    pct = exact_percentiles(kept, GROUP, "seconds", PERCENTILES, name="_pct", max_group_rows=None)
+    pct = exact_percentiles(kept, GROUP, "seconds", PERCENTILES, name="_pct")
     return _finish_stats(agg.join(pct, GROUP), GROUP)
 
 
-def timing_summary(samples: DataFrame, max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
+def timing_summary(samples: DataFrame) -> DataFrame:
     """Per run: totals, pooled figures and the fastest and slowest query.
 
     Ties between query means go to the smallest query name.  Everything but
@@ -148,7 +142,7 @@ def timing_summary(samples: DataFrame, max_group_rows: int | None = MAX_GROUP_RO
         F.min_by("query_name", F.struct("qmean", "query_name")).alias("fastest_query"),
         F.min_by("query_name", F.struct((-F.col("qmean")).alias("neg"), "query_name")).alias("slowest_query"),
     )
-    median = exact_percentiles(samples, ["run_label"], "seconds", [0.5], name="_m", max_group_rows=max_group_rows)
+    median = exact_percentiles(samples, ["run_label"], "seconds", [0.5], name="_m")
     return per_run.join(median.select("run_label", F.col("_m")[0].alias("median")), "run_label", "left").select(
         "run_label", "total_queries", "total_executions", "mean", "median", "min", "max",
         "fastest_query", "slowest_query",
@@ -270,7 +264,7 @@ def timing_ranking(samples: DataFrame) -> DataFrame:
     return cvs.select("run_label", "query_name", "mean", "stdev", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def timing_box_summary(samples: DataFrame, max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
+def timing_box_summary(samples: DataFrame) -> DataFrame:
     """Box-plot figures per run and query: quartiles, whiskers and outlier count.
 
     Whiskers reach the furthest samples within 1.5 IQR of the quartiles, and
@@ -278,7 +272,7 @@ def timing_box_summary(samples: DataFrame, max_group_rows: int | None = MAX_GROU
     group) meet the samples in a join, and whiskers and outliers are one
     partial aggregate, so no group has to sit in one task.
     """
-    quart = exact_percentiles(samples, GROUP, "seconds", [0.25, 0.5, 0.75], name="q", max_group_rows=max_group_rows)
+    quart = exact_percentiles(samples, GROUP, "seconds", [0.25, 0.5, 0.75], name="q")
     q = quart.select(*GROUP, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     s = F.col("seconds")
     iqr = F.col("q3") - F.col("q1")

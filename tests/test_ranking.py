@@ -1,16 +1,13 @@
-"""Distributed ranks and percentiles agree with the single-task route.
-
-``max_group_rows=0`` forces the route that sorts globally and picks rows by
-rank, which is the one large groups take; the single-task route is Spark's
-``percentile`` aggregate and ``row_number`` window.
-"""
+"""Bucketed ranks and percentiles agree with Spark's ``percentile`` aggregate and ``row_number`` window."""
 
+import math
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root
-from roadgrid import jobs
 from roadgrid.operators import ranking as RK
 from roadgrid.operators import timing as T
 
@@ -27,23 +24,33 @@ def skewed(spark):
     return spark.createDataFrame(rows, "g STRING, v DOUBLE").repartition(6)
 
 
-def test_percentiles_match_single_task(spark, skewed):
-    got = RK.exact_percentiles(skewed, ["g"], "v", PS, max_group_rows=0).collect()
-    expected = RK.exact_percentiles(skewed, ["g"], "v", PS).collect()
+def plain_percentiles(df, keys, value, ps):
+    return df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.percentile(value, F.array(*[F.lit(p) for p in ps])).alias("percentiles"))
+
+
+def test_percentiles_match_the_aggregate(spark, skewed):
+    got = RK.exact_percentiles(skewed, ["g"], "v", PS).collect()
     assert {r["g"] for r in got} == {"hot", "one", "two", "three", None}
-    assert_same_rows(got, expected, digits=12)
+    assert_same_rows(got, plain_percentiles(skewed, ["g"], "v", PS).collect(), digits=12)
 
 
 def test_percentiles_by_hand(spark, skewed):
-    got = {r["g"]: r["percentiles"] for r in RK.exact_percentiles(skewed, ["g"], "v", [0.5, 0.75], max_group_rows=0).collect()}
+    got = {r["g"]: r["percentiles"] for r in RK.exact_percentiles(skewed, ["g"], "v", [0.5, 0.75]).collect()}
     assert got["three"] == [0.0, 2.5]
     assert got[None] == [3.5, 3.75]
     assert got["one"] == [1.0, 1.0]
 
 
+def test_buckets_follow_the_values(spark):
+    values = [None, -math.inf, -1e300, -2.0, -5e-324, 0.0, 5e-324, 1.0, 1.0000001, 3.0, 1e300, math.inf, math.nan]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i INT, v DOUBLE")
+    buckets = [r["b"] for r in df.select("i", RK.value_bucket(F.col("v")).alias("b")).orderBy("i").collect()]
+    assert buckets == sorted(buckets) and len(set(buckets)) >= 10
+
+
 def test_ranks_match_row_number(spark, skewed):
-    got = RK.with_group_rank(skewed, ["g"], ["v"], max_group_rows=0).collect()
-    expected = RK.with_group_rank(skewed, ["g"], ["v"]).collect()
+    got = RK.with_group_rank(skewed, ["g"], ["v"], RK.value_bucket(F.col("v"))).collect()
+    expected = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("v"))).collect()
     key = lambda r: (r["g"] or "", -1.0 if r["v"] is None else r["v"], r["rank"])
     assert sorted(map(key, got)) == sorted(map(key, expected))
     hot = sorted(r["rank"] for r in got if r["g"] == "hot")
@@ -51,10 +58,14 @@ def test_ranks_match_row_number(spark, skewed):
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_timing_jobs_take_either_route(spark, data):
+def test_timing_jobs_match_the_aggregate(spark, data):
     samples = T.clean_samples(spark.read.parquet(f"{data_root(data)}/timing_samples.parquet"))
-    for f in (T.timing_stats, T.timing_summary, T.timing_box_summary, T.sample_rows):
-        assert_same_rows(f(samples, max_group_rows=0).collect(), f(samples).collect(), digits=9)
-    assert_same_rows(
-        T.timing_stats(samples, max_group_rows=0).collect(), jobs.timing_stats(spark, data_root(data)).collect(), digits=9
-    )
+    ps = [0.25, 0.5, 0.75, 0.95, 0.99]
+    expected = plain_percentiles(samples, T.GROUP, "seconds", ps).collect()
+    stats = T.timing_stats(samples).select(*T.GROUP, F.array("p25", "p50", "p75", "p95", "p99").alias("percentiles"))
+    assert_same_rows(stats.collect(), expected, digits=9)
+    boxes = T.timing_box_summary(samples).select(*T.GROUP, F.array("q1", "median", "q3").alias("percentiles"))
+    assert_same_rows(boxes.collect(), plain_percentiles(samples, T.GROUP, "seconds", ps[:3]).collect(), digits=9)
+    number = F.row_number().over(Window.partitionBy(*T.GROUP).orderBy("execution_no", "sample_id"))
+    numbered = samples.select(*T.GROUP, number.alias("sample_no"), "execution_no", "seconds")
+    assert_same_rows(T.sample_rows(samples).collect(), numbered.collect())
