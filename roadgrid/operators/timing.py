@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadgrid.operators.ranking import exact_percentiles, with_group_rank
+from roadgrid.operators.ranking import exact_percentiles, join_on_keys, with_group_rank
 
 GROUP = ["run_label", "query_name"]
 PERCENTILES = (0.25, 0.5, 0.75, 0.95, 0.99)
@@ -115,7 +115,7 @@ def timing_stats(samples: DataFrame) -> DataFrame:
     kept = samples.filter(F.col("seconds").isNotNull())
     agg = kept.groupBy(*GROUP).agg(*stats_aggregates())
     pct = exact_percentiles(kept, GROUP, "seconds", PERCENTILES, name="_pct")
-    return _finish_stats(agg.join(pct, GROUP), GROUP)
+    return _finish_stats(join_on_keys(agg, pct, GROUP), GROUP)
 
 
 def timing_summary(samples: DataFrame) -> DataFrame:
@@ -278,7 +278,7 @@ def timing_box_summary(samples: DataFrame) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - 1.5 * iqr
     high_fence = F.col("q3") + 1.5 * iqr
-    figures = samples.select(*GROUP, "seconds").join(q, GROUP).groupBy(*GROUP, "q1", "median", "q3").agg(
+    figures = join_on_keys(samples.select(*GROUP, "seconds"), q, GROUP).groupBy(*GROUP, "q1", "median", "q3").agg(
         F.min(F.when(s >= low_fence, s)).alias("lower_whisker"),
         F.max(F.when(s <= high_fence, s)).alias("upper_whisker"),
         F.count_if((s < low_fence) | (s > high_fence)).alias("outliers"),
