@@ -5,13 +5,13 @@ else it needs, and returns the documents it keeps, in all their columns; the
 last returns the packed pieces.  ``run`` writes the result of every stage
 below the shared checkpoint folder and reads it back for the next.
 
-Rows that share a ``doc_id`` are one document to the filtering stages: they
-are kept or dropped together.  Null and empty texts are one group of copies.
+Every row is a document of its own, also where rows share a ``doc_id`` or have
+none.  Null and empty texts are one group of copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrid.llm import exact_dedup, mixing, near_dedup, packing, toxicity
@@ -19,31 +19,54 @@ from roadgrid.llm.common import stored
 from roadgrid.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("kept_id")), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``key, doc``: every row with a number of its own, stored so that the number stays."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")), "keyed")
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """Documents for an operator, which gets the key of each row as its ``doc_id``."""
+    return rows.select(F.col("key").alias("doc_id"), "doc.text", "doc.source")
+
+
+def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key is in ``keys``."""
+    return rows.join(keys, "key", "left_semi").select("doc.*")
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame, *preferred: Column) -> DataFrame:
+    """One document of each group in ``key, group``: the first by ``preferred``, then by ``doc_id`` with null last."""
+    place = F.struct(*preferred, F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("key").alias("key"))
+    firsts = rows.select("key", place.alias("place")).join(groups, "key").groupBy("group").agg(F.min("place").alias("first"))
+    return _only(rows, firsts.select("first.key"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a grammar fitted on the labels predicts to be toxic."""
     grammar = toxicity.fit_grammar(docs, read_table(spark, sf_dir, "labels"))
-    return _only(docs, toxicity.score_toxicity(docs, grammar).where("predicted = 0"))
+    rows = _keyed(docs)
+    return _only(rows, toxicity.score_toxicity(_by_key(rows), grammar).where("predicted = 0").select(F.col("doc_id").alias("key")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of equal texts."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    """Keep one of each group of equal texts: the longest, then the one with the smallest id."""
+    rows = _keyed(docs)
+    groups = exact_dedup.exact_duplicates(_by_key(rows)).select(F.col("doc_id").alias("key"), F.col("keep_id").alias("group"))
+    return _first_of_each(rows, groups, -F.coalesce(F.length("doc.text"), F.lit(0)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share most of their five-word shingles."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("kept"))
+    """Keep one of each group of documents that share most of their five-word shingles: the one with the smallest id."""
+    rows = _keyed(docs)
+    groups = near_dedup.near_duplicates(_by_key(rows)).select(F.col("doc_id").alias("key"), F.col("component_id").alias("group"))
+    return _first_of_each(rows, groups)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that every source reaches its share of the mix."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).select(*[docs[c] for c in docs.columns])
+    rows = _keyed(docs)
+    copies = mixing.mix_sources(_by_key(rows)).where("copies > 0").select(F.col("doc_id").alias("key"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return rows.join(copies, "key").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
