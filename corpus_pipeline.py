@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, with the folder of tables for what
 else it needs, and returns the documents it keeps, in all their columns; the
-last returns the packed pieces.  ``run`` writes the result of every stage
+last returns the packed pieces with their token ids.  ``run`` writes the result of every stage
 below the shared checkpoint folder and reads it back for the next.
 
 Every row is a document of its own, also where rows share a ``doc_id`` or have
@@ -70,7 +70,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the mix and pack it into sequences."""
+    """Tokenise the mix and pack it into sequences: the token ids of every piece, with its sequence and offset."""
     return packing.pack_documents(docs)
 
 

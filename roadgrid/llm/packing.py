@@ -38,28 +38,28 @@ def _cutter(ranks, capacity: int, with_ids: bool) -> Callable:
                 start = 0
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
                     part = ids[start:stop]
-                    values = [doc_id, piece, start, stop - start, zlib.crc32(part.tobytes())] + [part] * with_ids
+                    values = [doc_id, piece, start, stop - start, zlib.crc32(part.tobytes())] + [part.view(np.int32)] * with_ids
                     for column, value in zip(out, values):
                         column.append(value)
                     start = stop
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.list_(pa.int64())] * with_ids
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.list_(pa.int32())] * with_ids
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)], ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
 
     return cut
 
 
-def token_pieces(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
     """Tokenise whole texts, end each with ``END_ID`` and cut what is longer than ``capacity``.
 
     The first piece of a cut document holds the remainder, so all later ones
-    are full.  Returns ``doc_id, piece, start, length, ids_crc32`` and, on
-    request, the ``ids`` themselves.
+    are full.  Returns ``doc_id, piece, start, length, ids_crc32`` and, unless
+    ``with_ids`` is off, the ``ids`` themselves.
     """
     spark = docs.sparkSession
     ship_package(spark)
     with open(ranks_file or default_ranks_file(), "rb") as f:
         ranks = spark.sparkContext.broadcast(f.read())  # The vocabulary file: under a megabyte.
-    return docs.select("doc_id", "text").mapInArrow(_cutter(ranks, capacity, with_ids), _PIECES + (", ids array<long>" if with_ids else ""))
+    return docs.select("doc_id", "text").mapInArrow(_cutter(ranks, capacity, with_ids), _PIECES + (", ids array<int>" if with_ids else ""))
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -155,14 +155,40 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, task_pieces: int =
     return result
 
 
-def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
     """Tokenise documents and pack them into sequences of at most ``capacity`` tokens.
 
     Takes ``doc_id, text`` (other columns are ignored) and returns one row per
-    piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``
-    and, on request, its ``ids``.  See ``token_pieces`` and ``pack_pieces``.
+    piece: ``doc_id, piece, start, length, ids_crc32, ids, sequence_id,
+    offset``.  The ``ids`` of a sequence's pieces, by ``offset``, are the
+    sequence.  Without ``with_ids`` only the places are returned.  See
+    ``token_pieces`` and ``pack_pieces``.
+
+    Packing moves the lengths only, so a task's memory does not depend on the
+    ids; these meet their places afterwards.
 
     A null or empty text is a document of one token, the end id.  Repeated
     rows are packed once for each row.  An empty table gives an empty result.
     """
-    return pack_pieces(token_pieces(docs, ranks_file, capacity, with_ids), capacity)
+    pieces = token_pieces(docs, ranks_file, capacity, with_ids)
+    if not with_ids:
+        return pack_pieces(pieces, capacity)
+    pieces = stored(pieces.withColumn("key", F.monotonically_increasing_id()), "token-pieces")
+    places = pack_pieces(pieces.select("key", "length"), capacity).drop("length")
+    return pieces.join(places, "key").drop("key")
+
+
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("ids")
+        values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+        sums = [zlib.crc32(values[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])]
+        columns = {"doc_id": batch.column("doc_id"), "piece": batch.column("piece"), "start": batch.column("start"), "length": pa.array(np.diff(ends), pa.int64()),
+                   "ids_crc32": pa.array(sums, pa.int64()), "sequence_id": batch.column("sequence_id"), "offset": batch.column("offset")}
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def digest_pieces(packed: DataFrame) -> DataFrame:
+    """The packed pieces with the length and checksum of their ``ids`` in place of the ids."""
+    ship_package(packed.sparkSession)
+    return packed.mapInArrow(_digest, _PIECES + ", sequence_id long, offset long")

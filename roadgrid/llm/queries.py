@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrid.llm import exact_dedup, html_text, mixing, near_dedup, packing, sharding, token_counts, top_k, toxicity, url_filter
+from roadgrid.llm.common import stored
 from roadgrid.sources.tables import read_table
 
 
@@ -56,5 +57,5 @@ def corpus_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """The training sequence of every piece of every document."""
-    return packing.pack_documents(read_table(spark, root, "documents"))
+    """The training sequence of every piece of every document, with a checksum of the stored token ids."""
+    return packing.digest_pieces(stored(packing.pack_documents(read_table(spark, root, "documents")), "sequences"))

@@ -150,6 +150,14 @@ def test_packed_sequences(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_packing_returns_token_ids_by_default(docs):
+    packed = packing.pack_documents(docs, capacity=128)
+    assert dict(packed.dtypes)["ids"] == "array<int>"
+    rows = packed.collect()
+    assert Counter(map(tuple, packing.digest_pieces(packed).collect())) == Counter(
+        (r["doc_id"], r["piece"], r["start"], len(r["ids"]), r["ids_crc32"], r["sequence_id"], r["offset"]) for r in rows)
+
+
 def test_partitions_with_gaps_exchange_pieces(spark):
     lengths = [51, 27, 23] * 100
     pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "id BIGINT, length BIGINT")

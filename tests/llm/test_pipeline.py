@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from roadgrid.llm.tokens import default_ranks_file, encoding
 from roadgrid.session import scratch_path
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING"
@@ -44,3 +45,11 @@ def test_mix_repeats_rows_not_ids(spark, folder):
     # Weights 5 and 2 divide 360 words; the first source is full at twice its 120.
     assert words["a"] == 240 and 114 <= words["b"] <= 120
     assert all(n == 2 for (_, _, _, source), n in mixed.items() if source == "a")
+
+
+def test_packing_stores_the_tokens_of_every_document(spark, folder):
+    texts = ["one quiet day", "one quiet day", "", "by the lake " * 900]
+    packed = corpus_pipeline.pack(spark, spark.createDataFrame([(None, t, "en", "a") for t in texts], SCHEMA), folder).collect()
+    tokenizer = encoding(open(default_ranks_file(), "rb").read())
+    assert sum(len(r["ids"]) for r in packed) == sum(len(tokenizer.encode(t)) + 1 for t in texts)
+    assert sorted(tokenizer.decode(r["ids"][:-1]) for r in packed if r["piece"] == 0 and r["length"] < 10) == sorted(texts[:3])
