@@ -19,12 +19,17 @@ RAW = frozenset("script style textarea title noscript iframe template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are part of a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
-#: An element with one of these words in its class, id or role is no part of the article.
+#: An element with one of these words in its class, id or role is no part of the article around it.
 ASIDE = re.compile(
     r"(?<![a-z])(ads?|adverts?|advertisements?|adsense|advertising|banner|sponsor(ed)?|promos?|comments?|respond|replies|disqus|cookies?|consent|gdpr|notices?|notification|alert|popup|modal"
     r"|sidebar|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|related|recommended|share|sharing|social|subscribe|newsletter|footer|header|masthead|widget|toolbar|complementary)(?![a-z])",
     re.I,
 )
+#: What the scores in such an element count, as a layout around the whole article may have such a name too,
+#: and the least score there that can be an article without an ``article`` element.
+ASIDE_SHARE, ASIDE_LEAST = 0.2, 3.0
+#: A block that starts ends these.
+LINES = frozenset("p h1 h2 h3 h4 h5 h6".split())
 #: A sibling of the best element is kept with it from this share of its score.
 SIBLING_SHARE = 0.2
 
@@ -35,10 +40,11 @@ _SPACE = re.compile(r"\s+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "blocks", "score", "text", "links", "children")
+    __slots__ = ("tag", "parent", "aside", "share", "blocks", "score", "text", "links", "children")
 
-    def __init__(self, tag: str, parent: _Element | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: _Element | None, aside: bool = False):
+        self.tag, self.parent, self.aside = tag, parent, aside
+        self.share = 1.0 if parent is None or tag == "main" else parent.share * (ASIDE_SHARE if aside else 1.0)
         self.blocks: list[tuple[int, str]] = []
         self.children: list[_Element] = []
         self.score, self.text, self.links = 0.0, 0, 0
@@ -51,17 +57,25 @@ class _Element:
     def weight(self) -> float:
         return self.score * (1 - self.density())
 
+    def rank(self) -> float:
+        """The weight by which elements compete for being the article."""
+        return self.weight() * self.share if self.share == 1 or self.score >= ASIDE_LEAST or self.tag == "article" else 0.0
+
     def all_blocks(self) -> list[tuple[int, str]]:
         found, todo = [], [self]
         while todo:
             element = todo.pop()
             found += element.blocks
-            todo += element.children
+            todo += [x for x in element.children if not x.aside]
         return found
 
 
 def _parse(html: str) -> _Element:
-    """The tree of block elements with their lines of text; boilerplate elements are left out."""
+    """The tree of block elements with their lines of text.
+
+    Elements that never hold an article are left out.  Those that are named
+    like something beside it keep their text and points to themselves.
+    """
     root = here = _Element("html", None)
     line: list[str] = []
     linked = order = 0
@@ -76,19 +90,25 @@ def _parse(html: str) -> _Element:
             here.blocks.append((order, text))
             order += 1
             points = 1 + text.count(",") + text.count("，") + text.count("、") + min(len(text) // 100, 3)
-            up, share = here if here.tag not in ("p", "pre", "li", "h1", "h2", "h3", "h4", "h5", "h6") or here.parent is None else here.parent, 1.0
+            up, share = here if here.tag not in ("pre", "li", *LINES) or here.parent is None or here.aside else here.parent, 1.0
             for _ in range(3):
                 up.score += points * share
-                if up.parent is None:
+                if up.parent is None or up.aside:
                     break
                 up, share = up.parent, share / 2
             up = here
             while up is not None:
                 up.text += len(text)
                 up.links += min(linked, len(text))
-                up = up.parent
+                up = None if up.aside else up.parent
         linked = 0
 
+    def is_open(tag: str) -> bool:
+        up = here
+        while up is not None and up.tag != tag:
+            up = up.parent
+        return up is not None
+
     at, end = 0, len(html)
     while at < end:
         found = _TOKEN.search(html, at)
@@ -103,6 +123,9 @@ def _parse(html: str) -> _Element:
         if not tag:
             continue
         closing = bool(found[1])
+        if skipping and tag not in INLINE and tag not in skipping and (is_open(tag) if closing else skipping[0] in INLINE and here.tag in LINES and tag not in VOID):
+            skipping.clear()  # The end of what is around it, or the next block after an unclosed part of a line.
+        aside = not closing and tag not in ("html", "body", "main", "article") and bool(names := _NAMES.findall(found[3])) and bool(ASIDE.search(" ".join(names)))
         if skipping:
             if tag == "body":
                 skipping.clear()
@@ -111,7 +134,7 @@ def _parse(html: str) -> _Element:
                     pass
             elif not closing and tag not in VOID and not found[3].endswith("/"):
                 skipping.append(tag)
-        elif not closing and tag not in VOID and (tag in SKIPPED or tag not in ("html", "body", "main", "article") and (names := _NAMES.findall(found[3])) and ASIDE.search(" ".join(names))):
+        elif not closing and tag not in VOID and (tag in SKIPPED or aside and tag in INLINE):
             if tag not in INLINE:
                 flush()
             skipping.append(tag)
@@ -130,10 +153,12 @@ def _parse(html: str) -> _Element:
             in_link = False
         elif tag not in ("html", "body"):
             flush()
-            if here.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or here.tag == tag == "li":
+            if here.tag in LINES:
+                here = here.parent or here
+            if here.tag == tag == "li":
                 here = here.parent or here
             if tag not in VOID:
-                here = _Element(tag, here)
+                here = _Element(tag, here, aside)
             in_link = False
         if tag in RAW and not closing:
             stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
@@ -149,13 +174,15 @@ def main_text(html: str | None) -> str:
     around it, half as many to the next and a quarter to the one after.  The
     points count less the more of an element's text is links.  The best
     element is the article, together with siblings that score well.  If it
-    lies in an ``article`` or ``main`` element, that is the article.
+    lies in an ``article`` or ``main`` element, that is the article.  What is
+    named like an advert, a sidebar or comments counts a fifth and is left out
+    of the article around it.
     """
     root = _parse(html or "")
     best, todo = root, [root]
     while todo:
         element = todo.pop()
-        if element.weight() > best.weight():
+        if element.rank() > best.rank():
             best = element
         todo += element.children
     up = best
@@ -169,7 +196,7 @@ def main_text(html: str | None) -> str:
         enough = SIBLING_SHARE * best.weight()
         for sibling in best.parent.children:
             plain = sibling.tag in ("p", "pre", "blockquote", "h1", "h2", "h3") and sibling.density() < 0.25
-            if sibling is not best and (plain or sibling.weight() >= enough):
+            if sibling is not best and not sibling.aside and (plain or sibling.weight() >= enough):
                 kept.append(sibling)
         blocks = best.parent.blocks + [b for x in kept for b in x.all_blocks()]
     else:

@@ -24,6 +24,21 @@ def test_main_text():
     assert main_text("<p>a &lt b</p><p") == "a < b"
 
 
+def test_unclosed_asides_end_where_the_next_block_starts():
+    assert main_text('<article><p class="ad">Buy<p>First paragraph</article>') == "First paragraph"
+    assert main_text('<article><ul><li class="promo"><p>Buy<li>One<li>Two</ul><p>End</article>') == "One\n\nTwo\n\nEnd"
+    assert main_text('<article><p><span class="ad">Buy<p>First</article>') == "First"
+    assert main_text('<article><div><form>Mail<p>Send</div><p>First</article>') == "First"
+
+
+def test_wrappers_named_like_asides_keep_the_article():
+    side = '<div class="sidebar"><p>Read, also, this.</p></div>'
+    assert main_text(f'<div class="layout has-sidebar"><article><p>Text</p></article>{side}</div>') == "Text"
+    assert main_text(f'<p>Hello</p><div class="layout has-sidebar"><div><p>{"Long, text. " * 20}</p><p>And, more</p></div>{side}</div>').endswith("text.\n\nAnd, more")
+    assert main_text('<div class="cookie-notice">We use cookies, of course.</div>') == ""
+    assert main_text(f'<div><p>A short, good text.</p></div><div id="comments">{"<p>Nice, thanks.</p>" * 4}</div>') == "A short, good text."
+
+
 def test_page_texts(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x"), (2, None, None, "x")], "page_id BIGINT, url STRING, html STRING, text STRING")
     assert [(r["page_id"], r["n_chars"]) for r in page_texts(pages).orderBy("page_id").collect()] == [(1, len(main_text(PAGE))), (2, 0), (2, 0)]
