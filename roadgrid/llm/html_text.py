@@ -174,7 +174,8 @@ def main_text(html: str | None) -> str:
     around it, half as many to the next and a quarter to the one after.  The
     points count less the more of an element's text is links.  The best
     element is the article, together with siblings that score well.  If it
-    lies in an ``article`` or ``main`` element, that is the article.  What is
+    lies in an ``article`` or ``main`` element, that is the article, together
+    with elements of the same kind beside it that score well and are not mostly links.  What is
     named like an advert, a sidebar or comments counts a fifth and is left out
     of the article around it.
     """
@@ -191,16 +192,20 @@ def main_text(html: str | None) -> str:
             best = up
             break
         up = up.parent
-    kept = [best]
-    if best.tag not in ("article", "main") and best.parent is not None:
+    kept, blocks = [best], []
+    if best.parent is not None:
+        whole = best.tag in ("article", "main")
         enough = SIBLING_SHARE * best.weight()
         for sibling in best.parent.children:
-            plain = sibling.tag in ("p", "pre", "blockquote", "h1", "h2", "h3") and sibling.density() < 0.25
-            if sibling is not best and not sibling.aside and (plain or sibling.weight() >= enough):
+            good, linked = sibling.weight() >= enough, sibling.density() >= 0.25
+            if whole:
+                good = good and not linked and sibling.tag == best.tag
+            elif sibling.tag in ("p", "pre", "blockquote", "h1", "h2", "h3"):
+                good = good or not linked
+            if good and sibling is not best and not sibling.aside:
                 kept.append(sibling)
-        blocks = best.parent.blocks + [b for x in kept for b in x.all_blocks()]
-    else:
-        blocks = best.all_blocks()
+        blocks = [] if whole else list(best.parent.blocks)
+    blocks += [b for x in kept for b in x.all_blocks()]
     return "\n\n".join(text for _, text in sorted(blocks))
 
 

@@ -39,6 +39,13 @@ def test_wrappers_named_like_asides_keep_the_article():
     assert main_text(f'<div><p>A short, good text.</p></div><div id="comments">{"<p>Nice, thanks.</p>" * 4}</div>') == "A short, good text."
 
 
+def test_a_text_in_several_parts_stays_whole():
+    first, second = "<p>One, two, three.</p><p>Four</p>", "<p>Five, six.</p>"
+    links = '<article><p><a href="x">Other, texts, to, read</a></p></article>'
+    assert main_text(f"<div><article>{first}</article><article>{second}</article>{links}<p>Imprint</p></div>") == "One, two, three.\n\nFour\n\nFive, six."
+    assert main_text(f'<div><div>{first}</div><div>{second}</div><div><a href="x">More</a></div></div>') == "One, two, three.\n\nFour\n\nFive, six."
+
+
 def test_page_texts(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x"), (2, None, None, "x")], "page_id BIGINT, url STRING, html STRING, text STRING")
     assert [(r["page_id"], r["n_chars"]) for r in page_texts(pages).orderBy("page_id").collect()] == [(1, len(main_text(PAGE))), (2, 0), (2, 0)]
