@@ -25,16 +25,24 @@ INSULTS = (
     "idiot moron stupid pathetic worthless loser scum trash clown disgusting imbecile retard bastard bitch asshole fuckface dickhead dumbass "
     "arschloch schlampe hurensohn wichser abschaum connard salope enculé abruti ordure pendejo cabrón gilipollas puta"
 ).split()
-#: Beginnings of verbs that threaten someone when a target follows or went before.
+#: Beginnings of verbs that threaten someone when a target follows soon, or an object went before.
 THREATS = "kill murder strangle stab umbringen töte tuer tuerai matar mataré".split()
-#: Whole words that name a target, deny what follows, or report what others say.
-TARGETS = frozenset("you your yourself him her them du dich dir euch ihr toi vous te tu usted ustedes ti".split())
-DENIALS = frozenset("not never nobody isn't aren't wasn't don't nicht kein keine nie jamais nunca".split())
+#: Whole words that name a target: of threats and insults; in the form that goes before a verb; of threats only; of insults only.
+TARGETS = frozenset("you yourself him them du toi vous tu usted ustedes".split())
+OBJECTS = frozenset("dich dir euch te ti".split())
+OWNERS = frozenset("your her ihr".split())
+SUBJECTS = frozenset("he she they you're he's she's they're er sie il elle ils elles él ella ellos ellas".split())
+#: Whole words that may stand between a target and the insult aimed at it.
+LINKS = frozenset("is are am was were be a an the such so really very just bist ist seid sind ein eine so est es êtes sont un une eres son una".split())
+#: Whole words that deny what follows, or report what others say.
+DENIALS = frozenset("not never nobody isn't aren't wasn't don't won't wouldn't can't cannot didn't nicht kein keine nie jamais nunca".split())
 REPORTS = frozenset("said says saying wrote writes called quoted quotes sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
 
 #: Strength that an insult keeps if it is denied or reported; a threat counts this many insults.
 DENIED, REPORTED, THREAT = 0.3, 0.6, 1.5
-#: How many words a denial reaches.
+#: Strength that an insulting word keeps if it is aimed at nobody, as in "take out the trash".
+BARE = 0.3
+#: How many words a denial reaches, and a threat that waits for its target.
 REACH = 3
 
 _CLAUSE = re.compile(r"[.!?;:\n]")
@@ -73,22 +81,55 @@ class Transducer:
         return Transducer(0, arcs)
 
 
-CLASSES = ("insult", "threat", "target", "denial", "report", "other")
+WORDS = {"target": TARGETS, "object": OBJECTS, "owner": OWNERS, "subject": SUBJECTS, "link": LINKS, "denial": DENIALS, "report": REPORTS}
+#: A mark is an insult learned from labels, which show it without a target.
+CLASSES = ("insult", "mark", "threat", *WORDS, "other")
+#: What denial and reported speech make of a threat, and the strength that it keeps until its target comes.
+HELD = {"threat": 1.0, "denied threat": DENIED, "reported threat": REPORTED, "reported denied threat": DENIED * REPORTED}
+
+
+def _aim() -> Transducer:
+    """Finds whom insults and threats are aimed at.
+
+    A state tells whether an insult here has a target, whether an object went
+    before, and which threat waits for its target for how many words.
+    """
+    waits = [("", 0), *((kind, left) for kind in HELD for left in range(1, REACH + 1))]
+    numbers = {state: n for n, state in enumerate((aimed, before, wait) for aimed in (False, True) for before in (False, True) for wait in waits)}
+    arcs = {}
+    for (aimed, before, (kind, left)), n in numbers.items():
+        later = (kind, left - 1) if left > 1 else ("", 0)
+        for word in (*CLASSES, *HELD):
+            out, factor, wait = "other", 1.0, later
+            if word == "insult":
+                out, factor = word, 1.0 if aimed else BARE
+            elif word == "mark":
+                out = "insult"
+            elif word in HELD and before:
+                out, factor = "threat", THREAT * HELD[word]
+            elif word in HELD:
+                wait = (word, REACH)
+            elif word in ("target", "object", "owner") and kind:
+                out, factor, wait = "threat", THREAT * HELD[kind], ("", 0)
+            aims = word in ("target", "object", "subject") or aimed and word in ("insult", "mark", "link", "denial")
+            arcs[n, word] = (numbers[aims, before or word == "object", wait], out, factor)
+    return Transducer(0, arcs)
 
 
 def clause_grammar() -> Transducer:
     """Denial, reported speech and targets, composed in this order."""
     denial = Transducer(
         0,
-        {(s, "denial"): (REACH, "denial", 1.0) for s in range(REACH + 1)} | {(s, x): (s - 1, x, DENIED) for s in range(1, REACH + 1) for x in ("insult", "threat")},
+        {(s, "denial"): (REACH, "denial", 1.0) for s in range(REACH + 1)}
+        | {(s, x): (s - 1, x, DENIED) for s in range(1, REACH + 1) for x in ("insult", "mark")}
+        | {(s, "threat"): (s - 1, "denied threat", 1.0) for s in range(1, REACH + 1)},
         {s: s - 1 for s in range(1, REACH + 1)},
     )
-    report = Transducer(0, {(0, "report"): (1, "report", 1.0)} | {(1, x): (1, x, REPORTED) for x in ("insult", "threat")})
-    # A threat waits for its target in state 2, unless the target went before it (state 1).
-    target = Transducer(0, {
-        (0, "target"): (1, "other", 1.0), (0, "threat"): (2, "other", 1.0), (1, "threat"): (1, "threat", THREAT), (2, "target"): (1, "threat", THREAT),
+    report = Transducer(0, {
+        (0, "report"): (1, "report", 1.0), (1, "insult"): (1, "insult", REPORTED), (1, "mark"): (1, "mark", REPORTED),
+        (1, "threat"): (1, "reported threat", 1.0), (1, "denied threat"): (1, "reported denied threat", 1.0),
     })
-    return reduce(lambda a, b: a.then(b, CLASSES), (denial, report, target))
+    return reduce(lambda a, b: a.then(b, CLASSES), (denial, report, _aim()))
 
 
 @dataclass(frozen=True)
@@ -109,21 +150,23 @@ class ToxicityGrammar:
     def _clauses(self) -> Transducer:
         return clause_grammar()
 
-    def _insult(self, word: str) -> float:
-        return next((self.stems[word[:n]] for n in range(len(word), 0, -1) if word[:n] in self.stems), 0.0)
+    def _insult(self, word: str) -> str:
+        return next((word[:n] for n in range(len(word), 0, -1) if word[:n] in self.stems), "")
 
     def _class(self, word: str) -> tuple[str, float]:
-        if weight := self._insult(word):
-            return "insult", weight
+        if stem := self._insult(word):
+            return "insult" if stem in INSULTS else "mark", self.stems[stem]
         if word.startswith(tuple(THREATS)):
             return "threat", 1.0
-        return next((name for name, words in (("target", TARGETS), ("denial", DENIALS), ("report", REPORTS)) if word in words), "other"), 1.0
+        return next((name for name, words in WORDS.items() if word in words), "other"), 1.0
 
     def clause(self, text: str) -> float:
-        """The strength of one lower-case clause."""
+        """The strength of one lower-case clause.  One of insults only is aimed at whoever is addressed."""
         state, total = self._clauses.start, 0.0
-        for word in _WORD.findall(text):
-            name, weight = self._class(word)
+        words = [self._class(word) for word in _WORD.findall(text)]
+        if all(name == "insult" for name, _ in words):
+            words.insert(0, ("target", 1.0))
+        for name, weight in words:
             state, out, factor = self._clauses.step(state, name)
             if out in ("insult", "threat"):
                 total += weight * factor
@@ -201,7 +244,13 @@ def _learn_stems(training: DataFrame) -> dict[str, float]:
 
 
 def _fit_line(strength: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on one feature by Newton's method, lightly held to moderate values."""
+    """Logistic regression on one feature by Newton's method, lightly held to moderate values.
+
+    A few made-up clean rows with one bare insult say that such a word alone
+    is neutral, unless the labels say otherwise.
+    """
+    neutral = math.ceil(toxic.sum() / 20)
+    strength, toxic = np.append(strength, np.full(neutral, BARE)), np.append(toxic, np.zeros(neutral))
     x = np.stack([np.log1p(strength), np.ones(len(strength))], axis=1)
     w = np.zeros(2)
     for _ in range(50):

@@ -219,3 +219,25 @@ def test_clauses_weigh_denial_reports_and_targets():
     assert plain == 1 and denied == toxicity.DENIED and reported == toxicity.REPORTED
     assert grammar.strength("I will kill you") == toxicity.THREAT and grammar.strength("kill the lights") == 0
     assert grammar.strength("not bad. idiot! idiot") == 2
+
+
+def test_threats_keep_denial_and_reports_until_their_target():
+    grammar = toxicity.ToxicityGrammar({"idiot": 1.0})
+    assert grammar.strength("I would never kill you") == pytest.approx(toxicity.THREAT * toxicity.DENIED)
+    assert grammar.strength("He said he will kill you") == pytest.approx(toxicity.THREAT * toxicity.REPORTED)
+    assert grammar.strength("She wrote that he would not kill them") == pytest.approx(toxicity.THREAT * toxicity.REPORTED * toxicity.DENIED)
+    assert grammar.strength("Ich werde dich umbringen") == toxicity.THREAT
+    assert grammar.strength("Can you kill the lights before you go?") == 0
+
+
+def test_insults_without_a_target_count_less(spark):
+    rng = random.Random(6)
+    insults = "trash clown idiot scum loser".split()
+    rows = [(i, " ".join(_words(rng, 9) + f" {rng.choice(insults)} " * (i % 7 == 0) for _ in range(4))) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    grammar = toxicity.fit_grammar(docs, docs.select("doc_id", (F.col("doc_id") % 7 == 0).cast("int").alias("toxic")))
+    neutral = ["Could you take out the trash?", "The clown made the children laugh.", "Your trash is full."]
+    aimed = ["You are such a pathetic clown.", "He is trash.", "Du bist ein Abschaum."]
+    assert [grammar.strength(t) for t in neutral] == [toxicity.BARE] * 3 and all(grammar.strength(t) >= 1 for t in aimed)
+    found = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(neutral)) + rows[:1], "doc_id BIGINT, text STRING").coalesce(1), grammar)
+    assert [r["predicted"] for r in found.collect()] == [0, 0, 0, 1]
