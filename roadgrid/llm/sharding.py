@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadgrid.llm.common import in_order, stored
+from roadgrid.session import scratch_path
 
 #: Each dimension has this many bits, so 32 steps.
 BITS = 5
@@ -56,32 +57,51 @@ def steps_by_value(df: DataFrame, column: str, bits: int = BITS) -> DataFrame:
     return counts.select("value", F.floor(share * (1 << bits)).cast("int").alias("step"))
 
 
-def shard_by_curve(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """Cut a corpus into ``shards`` runs of a Hilbert curve through source, language and size.
-
-    Takes ``doc_id, text, lang, source`` (other columns are ignored) and
-    returns one row per document: ``doc_id, size`` (UTF-8 bytes of the text
-    plus one), ``text_crc32, curve`` (index of its cell), ``shard`` and
-    ``slot`` (its place in the shard, from 0).  The documents of a shard are
-    near each other in all three dimensions at once, so a filter on any of
-    them can skip most shards by their minima and maxima.  Shards hold equally
-    many documents, give or take one.
-
-    A null text counts as empty; null sources and languages come last.
-    Within a cell, equal texts are neighbours and ``doc_id`` breaks ties.
-    With fewer documents than shards some shards stay empty.
-    """
-    text = F.coalesce("text", F.lit(""))
-    size = F.octet_length(text).cast("long") + 1
-    rows = stored(docs.select("doc_id", "lang", "source", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")), "shard-input")
+def _places(rows: DataFrame, shards: int) -> DataFrame:
+    """``key, size, text_crc32, curve, shard, slot`` for rows with a ``key`` of their own, see ``write_shards``."""
     steps = (1 << BITS) - 1
     placed = rows.withColumn("size_step", F.least(F.floor(F.log2(F.col("size"))), F.lit(steps)).cast("int"))
     for column in ("lang", "source"):
         values = steps_by_value(rows, column).withColumnRenamed("step", f"{column}_step")
         placed = placed.join(values, F.col(column).eqNullSafe(F.col("value"))).drop("value")
-    placed = hilbert_index(placed, ["source_step", "lang_step", "size_step"]).select("doc_id", "size", "text_crc32", "curve")
-    ranked, count = in_order(placed, [F.col("curve"), F.col("text_crc32"), F.col("doc_id"), F.col("size")], F.lit(1))
+    placed = hilbert_index(placed, ["source_step", "lang_step", "size_step"]).select("key", "doc_id", "size", "text_crc32", "curve")
+    ranked, count = in_order(placed, [F.col("curve"), F.col("text_crc32"), F.col("doc_id"), F.col("size"), F.col("key")], F.lit(1))
     # Whole numbers throughout: a position's shard, and the first position of a shard.
     shard = F.expr(f"CAST(before * {shards} DIV {max(count, 1)} AS INT)")
     first = F.expr(f"(CAST(shard AS BIGINT) * {count} + {shards - 1}) DIV {shards}")
-    return ranked.withColumn("shard", shard).withColumn("slot", F.col("before") - first).drop("before")
+    return ranked.withColumn("shard", shard).withColumn("slot", F.col("before") - first).drop("before", "doc_id")
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int = 16) -> DataFrame:
+    """Write a corpus as ``shards`` runs of a Hilbert curve through source, language and size.
+
+    Takes ``doc_id, text, lang, source`` (other columns are ignored) and
+    writes them to the new ``folder`` with ``size`` (UTF-8 bytes of the text
+    plus one), ``text_crc32, curve`` (index of its cell) and ``slot`` (its
+    place in the shard, from 0).  Each shard has a folder ``shard=N`` with
+    files sorted by slot, each a run of slots.  Returns the written table.
+
+    The documents of a shard are near each other in all three dimensions at
+    once, so a filter on any of them skips most files by the minima and maxima
+    that these hold.  Shards hold equally many documents, give or take one.
+
+    A null text counts as empty for its size; null sources and languages come
+    last.  Within a cell, equal texts are neighbours and ``doc_id`` breaks
+    ties.  With fewer documents than shards some shards stay empty.
+    """
+    text = F.coalesce("text", F.lit(""))
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "text", "lang", "source"), "keyed")
+    sized = keyed.select("key", "doc_id", "lang", "source", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    whole = keyed.join(_places(stored(sized, "shard-input"), shards), "key").drop("key")
+    whole.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(whole.schema).parquet(folder)
+
+
+def shard_by_curve(docs: DataFrame, shards: int = 16) -> DataFrame:
+    """The place of every document in freshly written shards: ``doc_id, size, text_crc32, curve, shard, slot``.
+
+    Size and checksum are those of the written texts.  See ``write_shards``.
+    """
+    text = F.coalesce("text", F.lit(""))
+    written = write_shards(docs, scratch_path(docs.sparkSession, "shards"), shards)
+    return written.select("doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "curve", "shard", "slot")

@@ -1,5 +1,6 @@
 """Document operators against plain Python on small, odd tables.  All texts are made up."""
 
+import glob
 import hashlib
 import random
 import re
@@ -7,11 +8,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadgrid.llm import exact_dedup, mixing, near_dedup, packing, sharding, token_counts, tokens, toxicity
+from roadgrid.session import scratch_path
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, size STRING, kept STRING"
 VOCABULARY = [a + b for a in "ka lo mi ru te su na".split() for b in "ba do fi gu he".split()]
@@ -129,6 +132,22 @@ def test_shards(docs, nothing):
     assert sharding.shard_by_curve(nothing).count() == 0
 
 
+def test_written_shards_hold_whole_documents_and_skip_files(spark):
+    rng = random.Random(8)
+    rows = [(i, _words(rng, 2 ** rng.randint(0, 9)), rng.choice(["de", "en", "es", "fr"]), rng.choice("abcd")) for i in range(2000)]
+    folder = scratch_path(spark, "shards")
+    written = sharding.write_shards(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING"), folder, 16)
+    assert sorted(map(tuple, written.select("doc_id", "text", "lang", "source").collect())) == rows
+    files = [pq.ParquetFile(f) for f in glob.glob(f"{folder}/shard=*/*.parquet")]
+    assert len(files) >= 16
+    for f in files:
+        slots = f.read(["slot"]).column(0).to_pylist()
+        assert slots == list(range(slots[0], slots[0] + len(slots)))
+    for column, value in (("lang", "de"), ("source", "c"), ("size", 3000)):
+        ranges = [f.metadata.row_group(0).column(f.schema_arrow.names.index(column)).statistics for f in files]
+        assert sum(x.min <= value <= x.max for x in ranges) <= 0.7 * len(files), column
+
+
 def test_packed_sequences(docs, nothing):
     tokenizer = Tokenizer.from_file(tokens.default_ranks_file().replace(".tiktoken", ".json"))
     expected = Counter(tuple(tokenizer.encode(t or "", add_special_tokens=False).ids + [2]) for _, t, *_ in ROWS)
