@@ -46,3 +46,26 @@ def in_order(df: DataFrame, order: list[Column], value: Column) -> tuple[DataFra
         .drop("part", "start", "inside", "value")
     )
     return rows, total
+
+
+#: Rows of a lookup table that may be broadcast.
+HEAVY = 1000
+
+
+def join_heavy(rows: DataFrame, lookup: DataFrame, key: str, weight: str, spread: Column) -> DataFrame:
+    """Left join of ``rows`` with ``lookup``, which has one row for each ``key``, where some keys hold very many rows.
+
+    The ``HEAVY`` keys with the largest ``weight`` are broadcast.  Their rows
+    need no partner from the shuffle that joins all others, where they are
+    dealt evenly by ``spread``.  A null key finds nothing and is dealt like
+    them.  ``lookup`` should be a stored table, as it is read twice.
+    """
+    names = [c for c in lookup.columns if c != key]
+    top = lookup.orderBy(F.desc(weight), key).limit(HEAVY).select(F.col(key).alias("_top"), F.struct(*names).alias("_near"))
+    near = rows.join(F.broadcast(top), F.col(key) == F.col("_top"), "left").drop("_top")
+    # Keys are hashes or names of places; none starts with this mark.
+    dealt = F.concat(F.lit("~"), F.xxhash64(spread).cast("string")).cast(lookup.schema[key].dataType)
+    asked = near.withColumn("_asked", F.when(F.col("_near").isNull() & F.col(key).isNotNull(), F.col(key)).otherwise(dealt))
+    far = asked.join(lookup.select(F.col(key).alias("_key"), F.struct(*names).alias("_far")), F.col("_asked") == F.col("_key"), "left")
+    found = far.withColumn("_found", F.coalesce("_near", "_far"))
+    return found.select(*rows.columns, *[F.col("_found")[n].alias(n) for n in names])

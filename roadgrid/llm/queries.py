@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgrid.llm import exact_dedup, html_text, mixing, near_dedup, packing, sharding, token_counts, top_k, toxicity, url_filter
+from roadgrid.llm import exact_dedup, html_text, lexical, mixing, near_dedup, packing, sharding, token_counts, top_k, toxicity, url_filter, warc
 from roadgrid.llm.common import stored
+from roadgrid.session import scratch_path
 from roadgrid.sources.tables import read_table
 
 
@@ -59,3 +60,13 @@ def corpus_shards(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The training sequence of every piece of every document, with a checksum of the stored token ids."""
     return packing.digest_pieces(stored(packing.pack_documents(read_table(spark, root, "documents")), "sequences"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match the words of each benchmark item best."""
+    return lexical.search(lexical.build_index(read_table(spark, root, "documents")), read_table(spark, root, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every web page, written to web archives and read back from them."""
+    return warc.archived_pages(read_table(spark, root, "pages"), scratch_path(spark, "archives"))
