@@ -11,15 +11,17 @@ from roadgrid.session import scratch_path
 SPACE = r"\x20\x09-\x0D"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """``df`` written to a fresh Parquet folder below the shared checkpoint folder and read back.
 
     This cuts the lineage: what follows reads files that every executor can
-    reach, so a lost executor costs its running tasks only.
+    reach, so a lost executor costs its running tasks only.  Spark decodes
+    thousands of rows of a file at once, so ``rows_per_file`` should limit
+    files whose rows are megabytes each.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -16,7 +16,9 @@ from roadgrid.llm.common import stored
 from roadgrid.session import ship_package
 
 #: A shard is closed at this many documents or bytes of text, whichever comes first.
-SHARD_DOCS, SHARD_BYTES = 8192, 8 << 20
+SHARD_DOCS, SHARD_BYTES = 4096, 2 << 20
+#: Shards in one file, which is decoded as a whole.
+FILE_SHARDS = 16
 #: Pairs are kept for this many terms, those in most documents of the corpus.
 HUBS = 96
 #: Query terms that one pass over the shards answers; more queries take further passes.
@@ -151,7 +153,7 @@ def build_index(docs: DataFrame, shard_docs: int = SHARD_DOCS) -> LexicalIndex:
     highest joint impact.  A null text has no terms and counts nowhere.
     """
     ship_package(docs.sparkSession)
-    shards = stored(docs.select("doc_id", "text").mapInArrow(_indexer(shard_docs), _SHARD), "word-shards")
+    shards = stored(docs.select("doc_id", "text").mapInArrow(_indexer(shard_docs), _SHARD), "word-shards", FILE_SHARDS)
     held = F.size(F.filter("lengths", lambda n: n > 0))
     totals = shards.agg(F.sum(held), F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()
     documents, words = totals[0] or 0, totals[1] or 0
@@ -160,7 +162,7 @@ def build_index(docs: DataFrame, shard_docs: int = SHARD_DOCS) -> LexicalIndex:
     terms = stored(entries.groupBy(F.col("t.terms").alias("term")).agg(F.sum("t.holders").alias("df")).withColumn("weight", weight), "terms")
     hubs = terms.orderBy(F.desc("df"), "term").limit(HUBS).collect()
     pairer = _pairer([h["term"] for h in hubs], np.array([h["weight"] for h in hubs], np.int64), documents, words)
-    paired = stored(shards.mapInArrow(pairer, _SHARD + ", joint array<long>"), "paired-shards")
+    paired = stored(shards.mapInArrow(pairer, _SHARD + ", joint array<long>"), "paired-shards", FILE_SHARDS)
     return LexicalIndex(paired, terms, [h["term"] for h in hubs], documents, words)
 
 
