@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadgrid.llm.common import in_order, stored
+from roadgrid.llm.common import stored
 from roadgrid.session import scratch_path
 
 #: Each dimension has this many bits, so 32 steps.
@@ -57,19 +57,22 @@ def steps_by_value(df: DataFrame, column: str, bits: int = BITS) -> DataFrame:
     return counts.select("value", F.floor(share * (1 << bits)).cast("int").alias("step"))
 
 
-def _places(rows: DataFrame, shards: int) -> DataFrame:
-    """``key, size, text_crc32, curve, shard, slot`` for rows with a ``key`` of their own, see ``write_shards``."""
-    steps = (1 << BITS) - 1
-    placed = rows.withColumn("size_step", F.least(F.floor(F.log2(F.col("size"))), F.lit(steps)).cast("int"))
-    for column in ("lang", "source"):
-        values = steps_by_value(rows, column).withColumnRenamed("step", f"{column}_step")
-        placed = placed.join(values, F.col(column).eqNullSafe(F.col("value"))).drop("value")
-    placed = hilbert_index(placed, ["source_step", "lang_step", "size_step"]).select("key", "doc_id", "size", "text_crc32", "curve")
-    ranked, count = in_order(placed, [F.col("curve"), F.col("text_crc32"), F.col("doc_id"), F.col("size"), F.col("key")], F.lit(1))
-    # Whole numbers throughout: a position's shard, and the first position of a shard.
-    shard = F.expr(f"CAST(before * {shards} DIV {max(count, 1)} AS INT)")
-    first = F.expr(f"(CAST(shard AS BIGINT) * {count} + {shards - 1}) DIV {shards}")
-    return ranked.withColumn("shard", shard).withColumn("slot", F.col("before") - first).drop("before", "doc_id")
+#: What a cell of the curve is made of.
+AXES = ["source_step", "lang_step", "size_step"]
+
+
+def _in_cells(rows: DataFrame, steps: dict[str, DataFrame]) -> DataFrame:
+    """Add the ``AXES`` to rows with ``lang, source, size``, by the steps of their values."""
+    rows = rows.withColumn("size_step", F.least(F.floor(F.log2(F.col("size"))), F.lit((1 << BITS) - 1)).cast("int"))
+    for column, values in steps.items():
+        rows = rows.join(values.withColumnRenamed("step", f"{column}_step"), F.col(column).eqNullSafe(F.col("value")), "left").drop("value")
+    return rows
+
+
+def _in_runs(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add ``curve, run``: a small cell lies in one run, a large one is dealt over several by a hash of its rows."""
+    share = F.pmod(F.xxhash64("text_crc32", "doc_id"), F.lit(1 << 20)) * F.col("runs")
+    return rows.join(F.broadcast(cells), AXES, "left").withColumn("run", (F.col("first_run") + F.shiftright(share, 20)).cast("int")).drop("first_run", "runs")
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int = 16) -> DataFrame:
@@ -85,23 +88,51 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 16) -> DataFrame:
     once, so a filter on any of them skips most files by the minima and maxima
     that these hold.  Shards hold equally many documents, give or take one.
 
+    A first pass counts the documents of each cell and cuts the curve into as
+    many runs as Spark has shuffle partitions.  With the runs' sizes known, the
+    second pass moves every text once, to the task that writes its run.
+
     A null text counts as empty for its size; null sources and languages come
-    last.  Within a cell, equal texts are neighbours and ``doc_id`` breaks
-    ties.  With fewer documents than shards some shards stay empty.
+    last.  Within a run, equal texts of a cell are neighbours and ``doc_id``
+    breaks ties.  With fewer documents than shards some shards stay empty.
     """
+    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
-    keyed = stored(docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "text", "lang", "source"), "keyed")
-    sized = keyed.select("key", "doc_id", "lang", "source", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    whole = keyed.join(_places(stored(sized, "shard-input"), shards), "key").drop("key")
-    whole.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
-    return docs.sparkSession.read.schema(whole.schema).parquet(folder)
+    whole = docs.select("doc_id", "text", "lang", "source", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    sizes = stored(whole.drop("text"), "shard-input")
+    steps = {column: stored(steps_by_value(sizes, column), "steps") for column in ("lang", "source")}
+    narrow = stored(_in_cells(sizes, steps).select(*AXES, "doc_id", "text_crc32"), "cells")
+
+    # At most 2 ** (3 * BITS) cells, and about as many runs as partitions.
+    count, tasks = narrow.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    length = max(1, -(-count // tasks))
+    before = F.sum("n").over(Window.orderBy("curve")) - F.col("n")
+    cells = stored(hilbert_index(stored(narrow.groupBy(*AXES).agg(F.count(F.lit(1)).alias("n")), "cell-sizes"), AXES), "curve").withColumn("before", before)
+    cells = stored(cells.selectExpr(*AXES, "curve", f"before DIV {length} AS first_run", f"greatest(1, n DIV {length}) AS runs"), "first-runs")
+    before = F.sum("n").over(Window.orderBy("run")) - F.col("n")
+    runs = stored(_in_runs(narrow, cells).groupBy("run").agg(F.count(F.lit(1)).alias("n")).select("run", before.alias("start")), "runs")
+
+    order = ["curve", "text_crc32", "doc_id"]
+    dealt = _in_runs(_in_cells(whole, steps), cells).join(F.broadcast(runs), "run", "left").repartitionById(tasks + 1, F.col("run")).sortWithinPartitions(*order)
+    # The number of a row in its partition, which is one run.
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    placed = dealt.withColumn("place", F.col("start") + row).withColumn("shard", F.expr(f"CAST(place * {shards} DIV {max(count, 1)} AS INT)"))
+    placed = placed.withColumn("slot", F.expr(f"place - (CAST(shard AS BIGINT) * {count} + {shards - 1}) DIV {shards}"))
+    placed = placed.select("doc_id", "text", "lang", "source", "size", "text_crc32", "curve", "slot", "shard")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    return spark.read.schema(placed.schema).parquet(folder)
 
 
 def shard_by_curve(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """The place of every document in freshly written shards: ``doc_id, size, text_crc32, curve, shard, slot``.
+    """The place of every document in freshly written shards.
 
-    Size and checksum are those of the written texts.  See ``write_shards``.
+    Returns ``doc_id, size, text_crc32, law, shard, slot, grown_shard,
+    curve``.  Size and checksum are those of the written texts.  The shards
+    follow the law ``rows``: their counts differ by one at most.  So one more
+    shard would move many documents, and ``grown_shard`` is null.  See
+    ``write_shards``.
     """
     text = F.coalesce("text", F.lit(""))
     written = write_shards(docs, scratch_path(docs.sparkSession, "shards"), shards)
-    return written.select("doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "curve", "shard", "slot")
+    return written.select("doc_id", (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                          F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
