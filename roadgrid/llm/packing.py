@@ -21,8 +21,10 @@ CAPACITY = 1024
 END_ID = 2
 #: Pieces that one task packs.
 TASK_PIECES = 50_000
-#: Rounds in which partitions with gaps exchange documents; the last keeps what it has.
-ROUNDS = 5
+#: Tasks grow by this factor at most, as fewer pieces are left.
+GROWTH = 16
+#: How the ids of a piece are stored, one after the other.
+ID_TYPE = np.dtype("<u2")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -30,6 +32,8 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def _cutter(ranks, capacity: int, with_ids: bool) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoding(ranks.value)
+        if tokenizer.max_token_value > np.iinfo(ID_TYPE).max:
+            raise ValueError("the vocabulary has more ids than two bytes can tell apart")
         for batch in batches:
             out: list[list] = [[] for _ in range(5 + with_ids)]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -38,11 +42,11 @@ def _cutter(ranks, capacity: int, with_ids: bool) -> Callable:
                 start = 0
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
                     part = ids[start:stop]
-                    values = [doc_id, piece, start, stop - start, zlib.crc32(part.tobytes())] + [part.view(np.int32)] * with_ids
+                    values = [doc_id, piece, start, stop - start, zlib.crc32(part.tobytes())] + [part.astype(ID_TYPE).tobytes()] * with_ids
                     for column, value in zip(out, values):
                         column.append(value)
                     start = stop
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.list_(pa.int32())] * with_ids
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * with_ids
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)], ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
 
     return cut
@@ -52,14 +56,15 @@ def token_pieces(docs: DataFrame, ranks_file: str | None = None, capacity: int =
     """Tokenise whole texts, end each with ``END_ID`` and cut what is longer than ``capacity``.
 
     The first piece of a cut document holds the remainder, so all later ones
-    are full.  Returns ``doc_id, piece, start, length, ids_crc32`` and, unless
-    ``with_ids`` is off, the ``ids`` themselves.
+    are full.  Returns ``doc_id, piece, start, length, ids_crc32`` (of the ids
+    as 32-bit numbers) and, unless ``with_ids`` is off, the ``ids`` themselves,
+    two bytes each (``ID_TYPE``).
     """
     spark = docs.sparkSession
     ship_package(spark)
     with open(ranks_file or default_ranks_file(), "rb") as f:
         ranks = spark.sparkContext.broadcast(f.read())  # The vocabulary file: under a megabyte.
-    return docs.select("doc_id", "text").mapInArrow(_cutter(ranks, capacity, with_ids), _PIECES + (", ids array<int>" if with_ids else ""))
+    return docs.select("doc_id", "text").mapInArrow(_cutter(ranks, capacity, with_ids), _PIECES + (", ids binary" if with_ids else ""))
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -133,22 +138,23 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, task_pieces: int =
     compares its number of bins with a lower bound.  At the bound the packing
     is final but for the emptiest bin.  Otherwise only full bins are; the other pieces
     are exchanged with other partitions and packed again, in fewer and up to
-    16 times larger tasks, until every partition meets its bound, one task
-    packs all that is left, or the rounds end.
+    ``GROWTH`` times larger tasks, until every partition meets its bound, one task
+    packs all that is left, or an exchange has saved no sequence.
     """
     left = stored(pieces, "pieces")
     columns = left.columns
-    final = []
-    for round_ in range(1, ROUNDS + 1):
-        count = left.count()
-        tasks = max(1, -(-count // (task_pieces << (round_ - 1))))
-        last = round_ == ROUNDS or tasks == 1
+    final, round_, open_before = [], 0, None
+    while True:
+        round_ += 1
+        tasks = max(1, -(-left.count() // (task_pieces * min(GROWTH, 1 << (round_ - 1)))))
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in left.schema) + ", sequence_id long, offset long, done boolean"
-        packed = stored(left.repartition(tasks).mapInArrow(_packer(round_, last, capacity), schema), "packed")
-        final.append(packed.where("done").drop("done"))
-        left = packed.where("NOT done").select(*columns)
-        if last or left.isEmpty():
+        packed = stored(left.repartition(tasks).mapInArrow(_packer(round_, tasks == 1, capacity), schema), "packed")
+        open_now = packed.where("NOT done").agg(F.count_distinct("sequence_id")).first()[0]
+        if not open_now or open_now == open_before:
+            final.append(packed.drop("done"))
             break
+        final.append(packed.where("done").drop("done"))
+        left, open_before = packed.where("NOT done").select(*columns), open_now
     result = final[0]
     for more in final[1:]:
         result = result.unionByName(more)
@@ -180,10 +186,9 @@ def pack_documents(docs: DataFrame, ranks_file: str | None = None, capacity: int
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("ids")
-        values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
-        sums = [zlib.crc32(values[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])]
-        columns = {"doc_id": batch.column("doc_id"), "piece": batch.column("piece"), "start": batch.column("start"), "length": pa.array(np.diff(ends), pa.int64()),
+        ids = [np.frombuffer(x, ID_TYPE) for x in batch.column("ids").to_pylist()]
+        sums = [zlib.crc32(x.astype("<u4").tobytes()) for x in ids]
+        columns = {"doc_id": batch.column("doc_id"), "piece": batch.column("piece"), "start": batch.column("start"), "length": pa.array(map(len, ids), pa.int64()),
                    "ids_crc32": pa.array(sums, pa.int64()), "sequence_id": batch.column("sequence_id"), "offset": batch.column("offset")}
         yield pa.RecordBatch.from_pydict(columns)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrid.llm import exact_dedup, html_text, lexical, mixing, near_dedup, packing, sharding, token_counts, top_k, toxicity, url_filter, warc
-from roadgrid.llm.common import stored
 from roadgrid.session import scratch_path
 from roadgrid.sources.tables import read_table
 
@@ -58,8 +57,8 @@ def corpus_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """The training sequence of every piece of every document, with a checksum of the stored token ids."""
-    return packing.digest_pieces(stored(packing.pack_documents(read_table(spark, root, "documents")), "sequences"))
+    """The training sequence of every piece of every document, with a checksum of its token ids."""
+    return packing.digest_pieces(packing.pack_documents(read_table(spark, root, "documents")))
 
 
 def ranked_documents(spark: SparkSession, root: str) -> DataFrame:

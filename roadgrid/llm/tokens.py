@@ -6,6 +6,7 @@ import base64
 import os
 
 import numpy as np
+import regex
 import tiktoken
 
 #: How the byte-level vocabulary splits a text before merging.
@@ -30,5 +31,19 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 def token_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
-    """The ids of a whole text."""
-    return np.asarray(tokenizer.encode_to_numpy(text, allowed_special="all"), dtype=np.uint32)
+    """The ids of a whole text.
+
+    The library's own search for words gives up on very long white space.
+    Such a text is split here and its parts are encoded one by one.
+    """
+    try:
+        return np.asarray(tokenizer.encode_to_numpy(text, allowed_special="all"), dtype=np.uint32)
+    except ValueError:
+        ids: list[int] = []
+        for part in regex.split(f"({'|'.join(map(regex.escape, END_OF_TEXT))})", text):
+            if part in END_OF_TEXT:
+                ids.append(END_OF_TEXT[part])
+            else:
+                for word in regex.finditer(PATTERN, part):
+                    ids += tokenizer._encode_single_piece(word.group())
+        return np.array(ids, np.uint32)

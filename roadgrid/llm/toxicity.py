@@ -311,3 +311,17 @@ def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar) -> DataFrame:
     line = F.lit(grammar.slope) * F.log1p("strength") + F.lit(grammar.bias)
     score = 1 / (1 + F.exp(-line))
     return rows.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "strength")
+
+
+def without_toxic(docs: DataFrame, grammar: ToxicityGrammar) -> DataFrame:
+    """The documents that ``score_toxicity`` doesn't predict to be toxic, in all their columns.
+
+    Only the ``text`` goes to Python; rows stay where they are.
+    """
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("double")
+    def strength(text: pa.Array) -> pa.Array:
+        return pa.array([grammar.strength(t) for t in text.to_pylist()], pa.float64())
+
+    return docs.where(F.lit(grammar.slope) * F.log1p(strength("text")) + F.lit(grammar.bias) < 0)

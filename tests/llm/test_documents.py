@@ -151,7 +151,7 @@ def test_written_shards_hold_whole_documents_and_skip_files(spark):
 def test_packed_sequences(docs, nothing):
     tokenizer = Tokenizer.from_file(tokens.default_ranks_file().replace(".tiktoken", ".json"))
     expected = Counter(tuple(tokenizer.encode(t or "", add_special_tokens=False).ids + [2]) for _, t, *_ in ROWS)
-    found = packing.pack_documents(docs, capacity=128, with_ids=True).collect()
+    found = [r.asDict() | {"ids": np.frombuffer(r["ids"], packing.ID_TYPE).tolist()} for r in packing.pack_documents(docs, capacity=128, with_ids=True).collect()]
     sequences, texts = defaultdict(list), defaultdict(list)
     for r in found:
         assert len(r["ids"]) == r["length"] <= 128 and zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"]
@@ -171,10 +171,16 @@ def test_packed_sequences(docs, nothing):
 
 def test_packing_returns_token_ids_by_default(docs):
     packed = packing.pack_documents(docs, capacity=128)
-    assert dict(packed.dtypes)["ids"] == "array<int>"
+    assert dict(packed.dtypes)["ids"] == "binary"
     rows = packed.collect()
     assert Counter(map(tuple, packing.digest_pieces(packed).collect())) == Counter(
-        (r["doc_id"], r["piece"], r["start"], len(r["ids"]), r["ids_crc32"], r["sequence_id"], r["offset"]) for r in rows)
+        (r["doc_id"], r["piece"], r["start"], len(r["ids"]) // 2, r["ids_crc32"], r["sequence_id"], r["offset"]) for r in rows)
+
+
+def test_very_long_white_space_has_the_same_ids():
+    tokenizer, ours = Tokenizer.from_file(tokens.default_ranks_file().replace(".tiktoken", ".json")), tokens.encoding(open(tokens.default_ranks_file(), "rb").read())
+    for text in (" " * 1_000_000, "a word" + " \n\t" * 300_000 + "and <|endoftext|>more", "\n" * 1_000_001 + " x"):
+        assert tokens.token_ids(ours, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_partitions_with_gaps_exchange_pieces(spark):

@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from roadgrid.llm.packing import ID_TYPE
 from roadgrid.llm.tokens import default_ranks_file, encoding
 from roadgrid.session import scratch_path
 
@@ -50,6 +52,7 @@ def test_mix_repeats_rows_not_ids(spark, folder):
 def test_packing_stores_the_tokens_of_every_document(spark, folder):
     texts = ["one quiet day", "one quiet day", "", "by the lake " * 900]
     packed = corpus_pipeline.pack(spark, spark.createDataFrame([(None, t, "en", "a") for t in texts], SCHEMA), folder).collect()
+    packed = [r.asDict() | {"ids": np.frombuffer(r["ids"], ID_TYPE).tolist()} for r in packed]
     tokenizer = encoding(open(default_ranks_file(), "rb").read())
     assert sum(len(r["ids"]) for r in packed) == sum(len(tokenizer.encode(t)) + 1 for t in texts)
     assert sorted(tokenizer.decode(r["ids"][:-1]) for r in packed if r["piece"] == 0 and r["length"] < 10) == sorted(texts[:3])
