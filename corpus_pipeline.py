@@ -43,9 +43,7 @@ def _first_of_each(rows: DataFrame, groups: DataFrame, *preferred: Column) -> Da
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a grammar fitted on the labels predicts to be toxic."""
-    grammar = toxicity.fit_grammar(docs, read_table(spark, sf_dir, "labels"))
-    rows = _keyed(docs)
-    return _only(rows, toxicity.score_toxicity(_by_key(rows), grammar).where("predicted = 0").select(F.col("doc_id").alias("key")))
+    return toxicity.without_toxic(docs, toxicity.fit_grammar(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
