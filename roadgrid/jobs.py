@@ -15,7 +15,7 @@ from roadgrid.operators import layers as L
 from roadgrid.operators import road_graph
 from roadgrid.operators import spatial as SP
 from roadgrid.operators import timing as T
-from roadgrid.plans import benchmark, catalogue
+from roadgrid.plans import benchmark, catalogue, sql_joins
 from roadgrid.plans import extract as EX
 from roadgrid.plans import roads as R
 from roadgrid.plans import runs as RUNS
@@ -372,10 +372,16 @@ def spatial_sql_results(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.query_results(_ways(spark, root), read_table(spark, root, "spatial_queries"))
 
 
-def run_benchmark(spark: SparkSession, root: str, out_dir: str | None = None, **settings) -> DataFrame:
+def spatial_join_sql(spark: SparkSession, root: str, text: str = sql_joins.PLACES_NEAR_WAYS) -> DataFrame:
+    """All rows of a SQL text that joins the point and way layers by distance or intersection."""
+    return sql_joins.run_text(_entities(spark, root), text)
+
+
+def run_benchmark(spark: SparkSession, root: str, out_dir: str | None = None, num_runs: int = 10, warmup_runs: int = 2, names: list[str] | None = None,
+                  label: str = "benchmark", with_plans: bool = False, with_memory: bool = False) -> DataFrame:
     """Time the query catalogue over the way layer; see ``benchmark.run_benchmark`` for the settings."""
     out = out_dir or scratch_path(spark, "benchmark")
-    return benchmark.run_benchmark(_ways(spark, root), read_table(spark, root, "bench_queries"), out, **settings)
+    return benchmark.run_benchmark(_ways(spark, root), read_table(spark, root, "bench_queries"), out, num_runs, warmup_runs, names, label, with_plans, with_memory)
 
 
 # Quarantine lists and per-document comparisons -----------------------------------------

@@ -117,12 +117,13 @@ def relation_members(entities: DataFrame, ways: DataFrame, way_members_only: boo
     members = rels.select(
         "id",
         "tags",
-        F.posexplode(F.arrays_zip(F.col("refs").alias("ref"), F.col("ref_types").alias("ref_type"))).alias("p", "m"),
+        "ref_types",
+        F.posexplode("refs").alias("p", "ref"),
     ).select(
         "id",
         (F.col("p") + 1).cast("int").alias("member_pos"),
-        F.col("m.ref").alias("ref"),
-        F.col("m.ref_type").alias("ref_type"),
+        "ref",
+        F.get("ref_types", F.col("p")).alias("ref_type"),
         "tags",
     )
     if way_members_only:

@@ -8,17 +8,20 @@ import time
 from collections.abc import Collection
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadgrid.operators.timing import timing_stats
 from roadgrid.plans.catalogue import VIEW_NAME, expose_way_layer
+from roadgrid.plans.sql_joins import join_by_pairs
 from roadgrid.sources.result_sink import write_result_documents
 
 
-def _produce(rows: DataFrame) -> None:
-    """Compute every column of every row and keep none."""
-    rows.write.format("noop").mode("overwrite").save()
+def _produce(rows: DataFrame) -> int:
+    """Compute every column of every row, keep none, and tell how many there were."""
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    return seen.get.get("rows", 0)
 
 
 def _memory_mb() -> float:
@@ -43,25 +46,25 @@ def run_benchmark(
     if num_runs < 1:
         raise ValueError("num_runs must be at least 1")
     spark = ways.sparkSession
-    expose_way_layer(ways)
+    views = {VIEW_NAME: expose_way_layer(ways)}
     chosen = catalogue if names is None else catalogue.where(F.col("query_name").isin(*names))
     samples, results, sizes = [], [], []
     for q in chosen.select("query_name", "query_file", "sql_text").orderBy("query_file").collect():
-        rows, times, memory = spark.sql(q["sql_text"]), [], []
-        sizes.append((q["query_file"], rows.count()))
+        times, memory = [], []
         for _ in range(warmup_runs):
-            _produce(rows)
+            _produce(spark.sql(join_by_pairs(q["sql_text"], views)))
         for _ in range(num_runs):
             before, start = _memory_mb(), time.perf_counter()
             # Planned anew, as the time of a query includes its planning.
-            _produce(spark.sql(q["sql_text"]))
+            size = _produce(spark.sql(join_by_pairs(q["sql_text"], views)))
             times.append(time.perf_counter() - start)
             after = _memory_mb()
             memory.append({"memory_before_mb": before, "memory_after_mb": after, "memory_delta_mb": after - before})
+        sizes.append((q["query_file"], size))
         samples += [(label, q["query_file"], t) for t in times]
         results.append({
             "query_name": q["query_name"], "query_file": q["query_file"], "execution_times": times, "statistics": {},
-            "query_plan": spark.sql("EXPLAIN FORMATTED " + q["sql_text"]).first()[0] if with_plans else None,
+            "query_plan": spark.sql("EXPLAIN FORMATTED " + join_by_pairs(q["sql_text"], views)).first()[0] if with_plans else None,
             "memory_stats": memory if with_memory else None, "timestamp": datetime.now(timezone.utc).isoformat(),
         })
     # One row for each text; the statistics group by file, as names can repeat.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roadgrid.functions import geometry as G
 from roadgrid.functions import sql as SQLF
+from roadgrid.plans.sql_joins import join_by_pairs
 from roadgrid.session import scratch_path
 
 VIEW_NAME = "osm_data"
@@ -39,9 +40,9 @@ def query_results(ways: DataFrame, queries: DataFrame, view_name: str = VIEW_NAM
     ``queries`` holds ``query_name, sql_text``; each text selects ``id, label, value``.
     """
     spark = ways.sparkSession
-    expose_way_layer(ways, view_name)
+    views = {view_name: expose_way_layer(ways, view_name)}
     results = [
-        spark.sql(q["sql_text"]).select(
+        spark.sql(join_by_pairs(q["sql_text"], views)).select(
             F.lit(q["query_name"]).alias("query_name"), F.col("id").cast("bigint").alias("id"), F.col("label").cast("string").alias("label"), F.col("value").cast("double").alias("value")
         )
         for q in queries.select("query_name", "sql_text").orderBy("query_name").collect()
@@ -56,11 +57,11 @@ def run_catalogue(ways: DataFrame, catalogue: DataFrame, view_name: str = VIEW_N
     order.
     """
     spark = ways.sparkSession
-    expose_way_layer(ways, view_name)
+    views = {view_name: expose_way_layer(ways, view_name)}
     entries = catalogue.filter(F.col("in_suite")) if in_suite_only else catalogue
     listed = entries.select("query_name", "position", "in_suite", "sql_text").orderBy("position").collect()
     counts = [
-        spark.sql(e["sql_text"]).agg(F.count(F.lit(1)).alias("result_rows")).select(
+        spark.sql(join_by_pairs(e["sql_text"], views)).agg(F.count(F.lit(1)).alias("result_rows")).select(
             F.lit(e["query_name"]).alias("query_name"),
             F.lit(e["position"]).cast("int").alias("position"),
             F.lit(e["in_suite"]).alias("in_suite"),

@@ -134,7 +134,7 @@ def map_files_to_layers(files: DataFrame, out_dir: str) -> DataFrame:
 
     if not good:
         return spark.createDataFrame([], "file_id BIGINT, layer STRING, id BIGINT, tags MAP<STRING, STRING>, vertices ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>")
-    written = GP.read_geoparquet(spark, f"{out}/[0-9]*/*_{{points,ways}}")
+    written = GP.read_geoparquet(spark, f"{out}/{{-,}}[0-9]*/*_{{points,ways}}")
     place = r"/(-?\d+)/[^/]+_(points|ways)/[^/]+$"
     return written.select(
         F.regexp_extract("_metadata.file_path", place, 1).cast("bigint").alias("file_id"), F.regexp_extract("_metadata.file_path", place, 2).alias("layer"),
