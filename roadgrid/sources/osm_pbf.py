@@ -2,9 +2,9 @@
 
 A PBF file is a sequence of frames: a 4-byte big-endian length, a
 ``BlobHeader`` message and a ``Blob`` (raw or zlib-compressed) holding an
-``OSMHeader`` or an ``OSMData`` primitive block.  The driver walks only the
-frame headers of each file (seeking over the blob bodies) and groups the
-data blocks into input partitions; each task reads its blocks, inflates
+``OSMHeader`` or an ``OSMData`` primitive block.  The driver lists files only
+and cuts them into ranges of bytes.  Each task looks for the first frame in
+its range, reads the blocks that start there, inflates
 them and decodes the protobuf messages - packed fields with vectorized
 varint decoding - into Arrow batches with the decoded-extract schema.
 
@@ -20,6 +20,7 @@ and relations are decoded; changesets are skipped.
 
 from __future__ import annotations
 
+import io
 import struct
 import zlib
 from collections.abc import Iterator
@@ -38,7 +39,10 @@ SCHEMA = (
     "uid BIGINT, user_name STRING, edited_at TIMESTAMP"
 )
 MEMBER_TYPES = ("node", "way", "relation")
-BLOCKS_PER_PARTITION = 8
+#: Bytes of a file that one task reads; blocks have a few hundred kilobytes.
+SPLIT_BYTES = 8 << 20
+#: How the header of a data block starts, after its length.
+DATA_BLOCK = b"\x0a\x07OSMData"
 
 ARROW_SCHEMA = pa.schema([
     ("id", pa.int64()), ("kind", pa.string()),
@@ -114,26 +118,44 @@ def _signed64(v: int) -> int:
 
 # Blocks -------------------------------------------------------------------------------
 
-def walk_frames(path: str) -> list[tuple[int, int, str]]:
-    """``(offset, size, type)`` of every blob of a file, reading frame headers only."""
-    fs, p = _fs(path)
-    out = []
-    with fs.open_input_file(p) as f:
-        size = f.size()
-        pos = 0
-        while pos + 4 <= size:
-            f.seek(pos)
-            (hlen,) = struct.unpack(">I", f.read(4))
-            header = f.read(hlen)
-            btype, dsize = "", 0
-            for num, _, val in fields(header):
-                if num == 1:
-                    btype = bytes(val).decode()
-                elif num == 3:
-                    dsize = val
-            out.append((pos + 4 + hlen, dsize, btype))
-            pos += 4 + hlen + dsize
-    return out
+def _frame(header: bytes) -> tuple[str, int]:
+    """Type and size of the blob that follows a frame header."""
+    found = {num: val for num, _, val in fields(header)}
+    return bytes(found[1]).decode(), found[3]
+
+
+def _header_at(f, pos: int) -> tuple[str, int, int]:
+    """Type of the frame at ``pos``, and where its blob starts and ends; raises one of ``DAMAGE`` if there is none."""
+    f.seek(pos)
+    (length,) = struct.unpack(">I", f.read(4))
+    if length > 1 << 16:
+        raise ValueError("no frame starts here")
+    kind, size = _frame(f.read(length))
+    return kind, pos + 4 + length, pos + 4 + length + size
+
+
+def first_frame(f, start: int, stop: int, size: int) -> int | None:
+    """Where the first frame of a data block from ``start`` on and before ``stop`` starts.
+
+    A place counts if another frame, or the file's end, follows its blob.
+    """
+    if start == 0:
+        return 0
+    while start < stop:
+        f.seek(start)
+        # The mark lies four bytes into a frame.
+        chunk = f.read(min(1 << 20, stop - start) + 3 + len(DATA_BLOCK))
+        at = chunk.find(DATA_BLOCK, 4)
+        while at >= 0:
+            try:
+                end = _header_at(f, start + at - 4)[2]
+                if end == size or _header_at(f, end)[0]:
+                    return start + at - 4
+            except DAMAGE:
+                pass
+            at = chunk.find(DATA_BLOCK, at + 1)
+        start += 1 << 20
+    return None
 
 
 def _blob_data(blob: bytes) -> bytes:
@@ -301,48 +323,64 @@ def _dense(buf: bytes, strings, rows: _Rows, gran, lat_off, lon_off, date_gran)
 DAMAGE = (ValueError, IndexError, KeyError, TypeError, struct.error, zlib.error, OverflowError, pa.ArrowException)
 
 
-def decode_file(content: bytes) -> list[pa.RecordBatch]:
-    """The entities of a whole file, one batch for each block; a damaged file raises one of ``DAMAGE``."""
-    batches, pos = [], 0
+def file_blobs(content: bytes) -> Iterator[bytes]:
+    """The blobs of a file's data blocks, still compressed; a file that is cut short raises one of ``DAMAGE``."""
+    f = io.BytesIO(content)
+    pos = 0
     while pos < len(content):
-        (header_size,) = struct.unpack(">I", content[pos : pos + 4])
-        start = pos + 4 + header_size
-        header = {num: val for num, _, val in fields(content[pos + 4 : start])}
-        pos = start + header[3]
+        kind, start, pos = _header_at(f, pos)
         if pos > len(content):
             raise ValueError("the file ends inside a block")
-        if bytes(header[1]) == b"OSMData":
-            rows = _Rows()
-            decode_block(_blob_data(content[start:pos]), rows)
-            batches.append(rows.batch())
+        if kind == "OSMData":
+            yield content[start:pos]
     if not pos:
         raise ValueError("the file is empty")
-    return batches
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of a file, and one without a blob that tells the file's state."""
     for batch in batches:
         for file_id, content in zip(batch.column(0), batch.column(1)):
+            rows, damaged = [], False
             try:
-                decoded, damaged = decode_file(content.as_py() or b""), False
+                for blob in file_blobs(content.as_py() or b""):
+                    rows.append(blob)
             except DAMAGE:
-                decoded, damaged = [], True
-            for rows in decoded or [_Rows().batch()]:
-                # A file without entities still has one row that tells its state.
-                rows = rows if rows.num_rows else pa.RecordBatch.from_pylist([{}], schema=ARROW_SCHEMA)
-                n = rows.num_rows
-                yield pa.RecordBatch.from_arrays([pa.array([file_id.as_py()] * n, pa.int64()), pa.array([damaged] * n), *rows.columns], ["file_id", "damaged", *ARROW_SCHEMA.names])
+                rows, damaged = [], True
+            n = len(rows) + 1
+            yield pa.RecordBatch.from_arrays([pa.array([file_id.as_py()] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array([damaged] * n), pa.array([*rows, None], pa.binary())], ["file_id", "block", "damaged", "blob"])
+
+
+def _decode_blobs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file_id, damaged, blob in zip(batch.column("file_id").to_pylist(), batch.column("damaged").to_pylist(), batch.column("blob")):
+            rows = _Rows()
+            try:
+                if blob.is_valid:
+                    decode_block(_blob_data(blob.as_py()), rows)
+                decoded = rows.batch()
+            except DAMAGE:
+                decoded, damaged = _Rows().batch(), True
+            if not decoded.num_rows:
+                # A row without a kind tells the state of its file.
+                decoded = pa.RecordBatch.from_pylist([{}], schema=ARROW_SCHEMA)
+            n = decoded.num_rows
+            yield pa.RecordBatch.from_arrays([pa.array([file_id] * n, pa.int64()), pa.array([damaged] * n), *decoded.columns], ["file_id", "damaged", *ARROW_SCHEMA.names])
 
 
 def entities_from_contents(files: DataFrame) -> DataFrame:
     """Entities of whole files held in a table ``file_id, content``: ``file_id, damaged`` and the entity columns.
 
-    A damaged file, or one without entities, has a single row without a kind.
+    Files are cut into blocks, which spread over tasks before they are
+    decoded.  Every file has a row without a kind.  A damaged file has such a
+    row marked ``damaged``; if only some of its blocks are, the entities of the
+    others are returned too and should be dropped with it.
     """
     from roadgrid.session import ship_package
 
     ship_package(files.sparkSession)
-    return files.select("file_id", "content").mapInArrow(_decode_files, "file_id BIGINT, damaged BOOLEAN, " + SCHEMA)
+    blocks = files.select("file_id", "content").mapInArrow(_split_files, "file_id BIGINT, block INT, damaged BOOLEAN, blob BINARY")
+    return blocks.repartition("file_id", "block").mapInArrow(_decode_blobs, "file_id BIGINT, damaged BOOLEAN, " + SCHEMA)
 
 
 # Data source --------------------------------------------------------------------------
@@ -365,34 +403,40 @@ def _files(path: str) -> list[str]:
 
 
 @dataclass
-class BlockRange(InputPartition):
+class ByteRange(InputPartition):
     path: str
-    blocks: list
+    start: int
+    stop: int
 
 
 class OsmPbfReader(DataSourceReader):
+    """Every task reads the data blocks whose frames start in its range of bytes."""
+
     def __init__(self, options: dict):
         self.path = options["path"]
-        self.per_partition = int(options.get("blocksPerPartition", BLOCKS_PER_PARTITION))
+        self.split = int(options.get("splitBytes", SPLIT_BYTES))
 
     def partitions(self):
         parts = []
         for f in _files(self.path):
-            data = [(off, size) for off, size, t in walk_frames(f) if t == "OSMData"]
-            for i in range(0, len(data), self.per_partition):
-                parts.append(BlockRange(f, data[i:i + self.per_partition]))
-        return parts or [BlockRange("", [])]
+            fs, p = _fs(f)
+            size = fs.get_file_info(p).size
+            parts += [ByteRange(f, at, min(at + self.split, size)) for at in range(0, size, self.split)]
+        return parts or [ByteRange("", 0, 0)]
 
-    def read(self, partition: BlockRange):
-        if not partition.blocks:
+    def read(self, partition: ByteRange):
+        if not partition.path:
             return
         fs, p = _fs(partition.path)
         with fs.open_input_file(p) as f:
-            for off, size in partition.blocks:
-                f.seek(off)
-                rows = _Rows()
-                decode_block(_blob_data(f.read(size)), rows)
-                yield rows.batch()
+            pos = first_frame(f, partition.start, partition.stop, f.size())
+            while pos is not None and pos < partition.stop:
+                kind, start, pos = _header_at(f, pos)
+                if kind == "OSMData":
+                    f.seek(start)
+                    rows = _Rows()
+                    decode_block(_blob_data(f.read(pos - start)), rows)
+                    yield rows.batch()
 
 
 class OsmPbfSource(DataSource):

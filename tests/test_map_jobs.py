@@ -199,3 +199,21 @@ def test_benchmark_writes_its_document(spark, tmp_path):
     for r, result in zip(rows, document["results"]):
         assert len(result["execution_times"]) == 3 == len(result["memory_stats"]) == result["statistics"]["count"]
         assert result["statistics"]["mean"] == r["mean_s"] and "Physical Plan" in result["query_plan"]
+
+
+def test_map_files_with_negative_ids(spark, tmp_path):
+    node = b"<osm><node id='1' version='1' lat='2.0' lon='3.0'/></osm>"
+    files = spark.createDataFrame([(-7, "a.osm", node), (8, "a.osm", node)], "file_id BIGINT, file_path STRING, content BINARY")
+    rows = extract.map_files_to_layers(files, str(tmp_path / "maps")).collect()
+    assert sorted((r["file_id"], r["layer"], r["id"]) for r in rows) == [(-7, "points", 1), (8, "points", 1)]
+
+
+def test_relation_members_without_types(spark):
+    from roadgrid.operators import layers
+
+    schema = ("id BIGINT, kind STRING, location STRUCT<longitude: DOUBLE, latitude: DOUBLE>, tags MAP<STRING, STRING>, refs ARRAY<BIGINT>,"
+              " ref_types ARRAY<STRING>, version INT, edited_at TIMESTAMP")
+    entities = spark.createDataFrame([(1, "relation", None, {}, [5, 6, 5], None, 1, None), (2, "relation", None, {}, [5, 5], ["way"], 1, None)], schema)
+    ways = spark.createDataFrame([(5, [(0.0, 0.0), (1.0, 0.0)])], "id BIGINT, vertices ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>")
+    rows = layers.relation_members(entities, ways).collect()
+    assert sorted((r["id"], r["member_pos"], r["ref_type"] or "") for r in rows) == [(1, 1, ""), (1, 3, ""), (2, 1, "way"), (2, 2, "")]

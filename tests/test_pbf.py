@@ -68,6 +68,9 @@ def test_hand_made_file(spark):
         f.write(data)
     rows = osm_pbf.read_pbf(spark, folder).collect()
     assert len(rows) == 8
+    for split in (1, 37, 200):
+        parts = spark.read.format(osm_pbf.FORMAT).option("splitBytes", split).load(folder).collect()
+        assert sorted(map(repr, parts)) == sorted(map(repr, rows))
     by = {(r["kind"], r["id"]): r for r in rows}
     n10, n11 = by[("node", 10)], by[("node", 11)]
     assert n10["location"]["latitude"] == pytest.approx(45.5) and n10["location"]["longitude"] == pytest.approx(15.9)
