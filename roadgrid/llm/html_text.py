@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -25,6 +26,13 @@ ASIDE = re.compile(
     r"|sidebar|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|related|recommended|share|sharing|social|subscribe|newsletter|footer|header|masthead|widget|toolbar|complementary)(?![a-z])",
     re.I,
 )
+#: Names that a topic can have as well, as in "social-policy".  An element with no other of the words above
+#: belongs to the article if it holds more text than the rest of it.
+TOPICAL = re.compile(r"(?<![a-z])(sponsor(ed)?|notices?|notification|alert|menu|navigation|related|recommended|share|sharing|social|header|banner)(?![a-z])", re.I)
+#: Class names and ids of ``article`` elements that are reader comments; "comments-open" tells about the article itself.
+COMMENT = re.compile(r"(?<![^\s\"'])(?:div-|user-|reader-)?(?:comment|reply|replies|response)(?:s?(?=[\s\"']|\Z)|[-_](?!open|closed|enabled|count))", re.I)
+#: From this share of links on, a text is a list of links.
+LINKED = 0.25
 #: What the scores in such an element count, as a layout around the whole article may have such a name too,
 #: and the least score there that can be an article without an ``article`` element.
 ASIDE_SHARE, ASIDE_LEAST = 0.2, 3.0
@@ -40,10 +48,10 @@ _SPACE = re.compile(r"\s+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "aside", "share", "blocks", "score", "text", "links", "children")
+    __slots__ = ("tag", "parent", "aside", "topical", "share", "blocks", "score", "text", "links", "children")
 
-    def __init__(self, tag: str, parent: _Element | None, aside: bool = False):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: _Element | None, aside: bool = False, topical: bool = False):
+        self.tag, self.parent, self.aside, self.topical = tag, parent, aside, topical
         self.share = 1.0 if parent is None or tag == "main" else parent.share * (ASIDE_SHARE if aside else 1.0)
         self.blocks: list[tuple[int, str]] = []
         self.children: list[_Element] = []
@@ -59,14 +67,14 @@ class _Element:
 
     def rank(self) -> float:
         """The weight by which elements compete for being the article."""
-        return self.weight() * self.share if self.share == 1 or self.score >= ASIDE_LEAST or self.tag == "article" else 0.0
+        return self.weight() * self.share if self.share == 1 or self.score >= ASIDE_LEAST or self.tag == "article" and not self.aside else 0.0
 
     def all_blocks(self) -> list[tuple[int, str]]:
         found, todo = [], [self]
         while todo:
             element = todo.pop()
             found += element.blocks
-            todo += [x for x in element.children if not x.aside]
+            todo += [x for x in element.children if not x.aside or x.topical and x.text > self.text and x.density() < LINKED]
         return found
 
 
@@ -77,6 +85,7 @@ def _parse(html: str) -> _Element:
     like something beside it keep their text and points to themselves.
     """
     root = here = _Element("html", None)
+    elements, opened = [root], Counter(["html"])
     line: list[str] = []
     linked = order = 0
     skipping: list[str] = []
@@ -96,18 +105,15 @@ def _parse(html: str) -> _Element:
                 if up.parent is None or up.aside:
                     break
                 up, share = up.parent, share / 2
-            up = here
-            while up is not None:
-                up.text += len(text)
-                up.links += min(linked, len(text))
-                up = None if up.aside else up.parent
+            here.text += len(text)
+            here.links += min(linked, len(text))
         linked = 0
 
-    def is_open(tag: str) -> bool:
-        up = here
-        while up is not None and up.tag != tag:
-            up = up.parent
-        return up is not None
+    def leave() -> None:
+        nonlocal here
+        if here.parent is not None:
+            opened[here.tag] -= 1
+            here = here.parent
 
     at, end = 0, len(html)
     while at < end:
@@ -123,9 +129,10 @@ def _parse(html: str) -> _Element:
         if not tag:
             continue
         closing = bool(found[1])
-        if skipping and tag not in INLINE and tag not in skipping and (is_open(tag) if closing else skipping[0] in INLINE and here.tag in LINES and tag not in VOID):
+        if skipping and tag not in INLINE and tag not in skipping and (opened[tag] > 0 if closing else skipping[0] in INLINE and here.tag in LINES and tag not in VOID):
             skipping.clear()  # The end of what is around it, or the next block after an unclosed part of a line.
-        aside = not closing and tag not in ("html", "body", "main", "article") and bool(names := _NAMES.findall(found[3])) and bool(ASIDE.search(" ".join(names)))
+        names = "" if closing or tag in ("html", "body", "main") else " ".join(_NAMES.findall(found[3]))
+        aside = bool(names) and bool((COMMENT if tag == "article" else ASIDE).search(names))
         if skipping:
             if tag == "body":
                 skipping.clear()
@@ -145,25 +152,30 @@ def _parse(html: str) -> _Element:
                 line.append(" ")
         elif closing:
             flush()
-            up = here
-            while up.parent is not None and up.tag != tag:
-                up = up.parent
-            if up.parent is not None:
-                here = up.parent
+            if tag != "html" and opened[tag]:
+                while here.tag != tag:
+                    leave()
+                leave()
             in_link = False
         elif tag not in ("html", "body"):
             flush()
             if here.tag in LINES:
-                here = here.parent or here
+                leave()
             if here.tag == tag == "li":
-                here = here.parent or here
+                leave()
             if tag not in VOID:
-                here = _Element(tag, here, aside)
+                here = _Element(tag, here, aside, aside and tag != "article" and not ASIDE.search(TOPICAL.sub(" ", names)))
+                elements.append(here)
+                opened[tag] += 1
             in_link = False
         if tag in RAW and not closing:
             stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = stop.start() if stop else end
     flush()
+    for element in reversed(elements):  # Children come after their parents.
+        if element.parent is not None and not element.aside:
+            element.parent.text += element.text
+            element.parent.links += element.links
     return root
 
 
@@ -177,7 +189,8 @@ def main_text(html: str | None) -> str:
     lies in an ``article`` or ``main`` element, that is the article, together
     with elements of the same kind beside it that score well and are not mostly links.  What is
     named like an advert, a sidebar or comments counts a fifth and is left out
-    of the article around it.
+    of the article around it, unless the name can be a topic too and most of
+    the article's text is there.
     """
     root = _parse(html or "")
     best, todo = root, [root]
@@ -197,7 +210,7 @@ def main_text(html: str | None) -> str:
         whole = best.tag in ("article", "main")
         enough = SIBLING_SHARE * best.weight()
         for sibling in best.parent.children:
-            good, linked = sibling.weight() >= enough, sibling.density() >= 0.25
+            good, linked = sibling.weight() >= enough, sibling.density() >= LINKED
             if whole:
                 good = good and not linked and sibling.tag == best.tag
             elif sibling.tag in ("p", "pre", "blockquote", "h1", "h2", "h3"):
@@ -224,6 +237,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     row per page: ``page_id, url, text`` (see ``main_text``) and ``n_chars``,
     its code points.  Pages whose html is null, empty or without an article
     have an empty text.  Broken markup and cut pages are read as far as they go.
+    Repeated rows are separate pages.  An empty table gives an empty result.
     """
     ship_package(pages.sparkSession)
     return pages.select("page_id", "url", "html").mapInArrow(_extract, "page_id long, url string, text string, n_chars long")

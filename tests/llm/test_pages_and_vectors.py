@@ -1,5 +1,7 @@
 """Page, url and vector operators against plain Python.  All pages are made up."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,29 @@ def test_a_text_in_several_parts_stays_whole():
     assert main_text(f'<div><div>{first}</div><div>{second}</div><div><a href="x">More</a></div></div>') == "One, two, three.\n\nFour\n\nFive, six."
 
 
+def test_comments_in_article_elements_are_no_part_of_the_text():
+    comments = "".join(f'<article id="div-comment-{i}" class="comment-body"><p>Nice, long, kind, remark, number {i}, thanks.</p></article>' for i in range(9))
+    for name in ("post comments-open", "post"):
+        assert main_text(f'<div><article class="{name}"><p>One, two.</p><p>Three</p></article><article class="comment"><p>I, too, agree.</p></article></div>') == "One, two.\n\nThree"
+        assert main_text(f'<article class="{name}"><p>One, two.</p>{comments}</article>') == "One, two."
+    assert main_text(f"<div><article><p>Short, text.</p></article>{comments}</div>") == "Short, text."
+
+
+def test_a_body_whose_container_is_named_like_an_aside_stays():
+    body = "<p>First, the budget.</p><p>Then, the households.</p>"
+    for name in ("social-policy", "related-work", "menu-costs"):
+        assert main_text(f'<article><div class="{name}">{body}</div><p>Last line</p></article>') == "First, the budget.\n\nThen, the households.\n\nLast line"
+    assert main_text(f'<article>{body}<div class="social-links"><p>Tell your friends</p></div></article>') == "First, the budget.\n\nThen, the households."
+    assert main_text(f'<article><p>Brief</p><div class="comments">{body}</div></article>') == "Brief"
+
+
+def test_deep_nesting_takes_linear_time():
+    depth = 100_000
+    start = time.process_time()
+    assert main_text("<div>" * depth + "<p>Deep</p>" + "text</b></i></section>" * 1000 + "</div>" * depth).startswith("Deep")
+    assert time.process_time() - start < 20
+
+
 def test_page_texts(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x"), (2, None, None, "x")], "page_id BIGINT, url STRING, html STRING, text STRING")
     assert [(r["page_id"], r["n_chars"]) for r in page_texts(pages).orderBy("page_id").collect()] == [(1, len(main_text(PAGE))), (2, 0), (2, 0)]
