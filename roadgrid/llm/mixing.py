@@ -11,8 +11,26 @@ from roadgrid.llm.common import SPACE, in_order, stored
 
 #: Weights that the sources get in turn, in the order of their names.
 WEIGHTS = (5, 2, 1)
-#: Passes that fill a source's target.
-PASSES = 3
+
+
+def fill_level(rows: DataFrame, wanted: str, *within: str) -> DataFrame:
+    """``rows`` with ``level``, at which the sum of ``min(cap, level * weight)`` is ``wanted``.
+
+    There is one level for all rows with equal ``within``; it is null where
+    all caps together hold less.  Rows are ordered by the level at which each
+    is full, and the level is the first that does not fill the row it was
+    computed for.  The windows are meant for a few rows in each group.
+    """
+    full_at = F.when(F.col("weight") > 0, F.col("cap") / F.col("weight")).otherwise(0.0)
+    order = Window.partitionBy(*within).orderBy("full_at", "name")
+    levels = (
+        rows.withColumn("full_at", full_at)
+        .withColumn("capped", F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("open_weight", F.sum("weight").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+        .withColumn("try", F.when(F.col("open_weight") > 0, (F.col(wanted) - F.coalesce("capped", F.lit(0.0))) / F.col("open_weight")))
+    )
+    first = F.min(F.when(F.col("try") <= F.col("full_at"), F.struct("full_at", "try"))).over(Window.partitionBy(*within))["try"]
+    return levels.withColumn("level", first).drop("full_at", "capped", "open_weight", "try")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -22,26 +40,14 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     ``share`` times the total size by weight.  A target never passes ``most``
     times its source's size; what is left over goes to the other sources by
     weight.  All targets are then ``min(most * source_size, level * weight)``
-    for one common level, which is found from the sources ordered by the level
-    at which each is full.  There is one row for each source in these windows.
+    for one common level.
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    by_full = Window.orderBy("full_at", F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.row_number().over(by_name) - 1) % len(weights) + 1)
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    everything = Window.partitionBy()
-    ranked = totals.withColumn("weight", weight).withColumn("cap", most * F.col("source_size")).withColumn("full_at", F.col("cap") / F.col("weight"))
-    levels = (
-        ranked.withColumn("capped", F.sum("cap").over(by_full.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("open_weight", F.sum("weight").over(by_full.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
-        .withColumn("wanted", share * F.sum("source_size").over(everything))
-        .withColumn("level", (F.col("wanted") - F.coalesce("capped", F.lit(0.0))) / F.col("open_weight"))
-    )
-    # The right level is the first that does not fill the source it was computed for.
-    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everything)["level"]
-    return levels.withColumn("common", level).select(
-        "source", "source_size", F.least("cap", F.coalesce(F.col("common") * F.col("weight"), F.col("cap"))).alias("target")
-    )
+    named = totals.select("source", "source_size", F.col("source").alias("name"), weight.alias("weight"), (most * F.col("source_size")).alias("cap"))
+    levels = fill_level(named.withColumn("wanted", share * F.sum("source_size").over(Window.partitionBy())), "wanted")
+    return levels.select("source", "source_size", F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target"))
 
 
 def pareto_priority(share: Column, *key: Column, seed: int = 17) -> Column:
@@ -50,6 +56,26 @@ def pareto_priority(share: Column, *key: Column, seed: int = 17) -> Column:
     return (u / (1 - u)) / (share / (1 - share))
 
 
+def grade(size: Column) -> Column:
+    """The binary logarithm of a whole number from 1 on, rounded down."""
+    return F.length(F.bin(size)) - 1
+
+
+def inclusion_chances(sizes: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The chance of one more copy, for each source and class of sizes: ``source, grade, chance``.
+
+    Documents with ``size`` from ``2**grade`` up to the next power of two are
+    a class.  Chances grow with the square root of the size, as long documents
+    teach more about long contexts, up to 1.  They are set so that the words
+    expected from a source (``source, room``) are what its target has room for.
+    """
+    classes = sizes.where("size > 0").groupBy("source", grade(F.col("size")).alias("grade")).agg(F.sum("size").cast("double").alias("cap"))
+    classes = classes.join(rooms.select(F.col("source").alias("room_of"), "room"), F.col("source").eqNullSafe(F.col("room_of"))).drop("room_of")
+    favour = F.pow(F.lit(2.0), F.col("grade") / 2)
+    levels = fill_level(classes.withColumns({"name": F.col("grade"), "weight": F.col("cap") * favour}), "room", "source")
+    return levels.select("source", "grade", F.least(F.lit(1.0), F.coalesce(F.col("level") * favour, F.lit(1.0))).alias("chance"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """How often the mix takes each document.
 
@@ -59,11 +85,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     copies).
 
     A source whose target is r times its size gives every document the whole
-    copies in r.  The rest of r is the chance of one more copy: documents are
-    ranked by Pareto priority and taken in that order while the words fit into
-    the source's target.  A long document can end a pass early; ``PASSES``
-    passes over what still fits close the gap.  Priorities come from
-    ``doc_id`` and ``size``, so a rerun takes the same.
+    copies in r.  For the rest of r some documents get one more copy, with
+    unequal chances (``inclusion_chances``): they are ranked by Pareto priority
+    and taken in that order while the words fit into the source's target.  A
+    long document can end a pass early, so passes over what still fits go on
+    until nothing does.  Priorities come from ``doc_id`` and ``size``, so a
+    rerun takes the same.
 
     Null and empty texts have size 0 and take part without effect.  A null
     source is a source of its own.  Rows that share a ``doc_id`` are separate
@@ -75,28 +102,35 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     # The whole copies, and the words of one more copy that the target still has room for.
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(rate + 1e-12)
-    targets = targets.select(
-        F.col("source").alias("name"), "source_size", "target", whole.alias("whole"),
-        (F.col("target") - whole * F.col("source_size")).alias("room"),
-        F.least(F.lit(1 - 1e-9), F.greatest(F.lit(1e-9), rate - whole)).alias("chance"),
-    )
-    rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    rows = rows.withColumn("priority", pareto_priority(F.col("chance"), F.col("doc_id"), F.col("size")))
+    targets = targets.select("source", "source_size", "target", whole.alias("whole"), (F.col("target") - whole * F.col("source_size")).alias("room"))
+    chances = stored(inclusion_chances(sizes, targets).coalesce(1), "chances")
+
+    def with_source(rows: DataFrame, facts: DataFrame) -> DataFrame:
+        """``rows`` with what ``facts`` says about each source."""
+        return rows.join(facts.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+
+    rows = with_source(sizes, targets).withColumn("class", F.when(F.col("size") > 0, grade(F.col("size"))))
+    same = F.col("source").eqNullSafe(F.col("name")) & (F.col("class") == F.col("grade"))
+    rows = rows.join(chances.withColumnRenamed("source", "name"), same, "left").drop("name", "grade", "class")
+    chance = F.least(F.lit(1 - 1e-9), F.greatest(F.lit(1e-9), F.coalesce("chance", F.lit(0.0))))
+    rows = rows.withColumn("priority", pareto_priority(chance, F.col("doc_id"), F.col("size"))).drop("chance")
     order = [F.col("source").asc_nulls_last(), F.col("priority"), F.col("doc_id"), F.col("size")]
-    fitting = (F.col("gap") >= 1) & (F.col("size") <= F.col("gap"))
-    left, taken = rows.withColumn("gap", F.col("room")), []
-    for _ in range(PASSES):
-        ranked, _ = in_order(left.where(fitting), order, F.col("size"))
-        passed = left.where(~fitting)
+    fitting = (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+    left, done = stored(rows.withColumn("gap", F.col("room")), "left"), []
+    while True:
+        # Gaps only shrink, so what is too long now stays out.
+        done.append(left.where(~fitting).withColumn("extra", F.lit(0)))
+        open_rows = left.where(fitting)
+        if open_rows.isEmpty():
+            break
+        ranked, _ = in_order(open_rows, order, F.col("size"))
         # The words of a source start where its first row does.
-        starts = ranked.groupBy("source").agg(F.min("before").alias("start")).withColumnRenamed("source", "name")
-        ranked = ranked.join(starts, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+        ranked = with_source(ranked, ranked.groupBy("source").agg(F.min("before").alias("start")))
         fits = F.col("before") - F.col("start") + F.col("size") <= F.col("gap")
-        ranked = stored(ranked.withColumn("fits", fits).drop("before", "start").unionByName(passed.withColumn("fits", F.lit(False))), "ranked")
-        filled = ranked.groupBy("source").agg(F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).alias("filled")).withColumnRenamed("source", "name")
-        taken.append(ranked.where("fits").withColumn("extra", F.lit(1)))
-        left = ranked.where("NOT fits").join(filled, F.col("source").eqNullSafe(F.col("name"))).withColumn("gap", F.col("gap") - F.col("filled")).drop("name", "filled", "fits")
-    taken.append(left.withColumn("extra", F.lit(0)))
-    chosen = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), taken)
+        ranked = stored(ranked.withColumn("fits", fits).drop("before", "start"), "ranked")
+        filled = ranked.groupBy("source").agg(F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).alias("filled"))
+        done.append(ranked.where("fits").drop("fits").withColumn("extra", F.lit(1)))
+        left = stored(with_source(ranked.where("NOT fits").drop("fits"), filled).withColumn("gap", F.col("gap") - F.col("filled")).drop("filled"), "left")
+    chosen = reduce(DataFrame.unionByName, done)
     copies = (F.col("whole") + F.col("extra")).cast("long")
     return chosen.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"))

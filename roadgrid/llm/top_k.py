@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from roadgrid.llm.common import stored
 from roadgrid.session import ship_package
 
-#: Vectors in one shard and queries in one block.
-SHARD, QUERIES = 4096, 512
+#: Vectors in one shard, queries in one block, and blocks that one task searches a shard for.
+SHARD, QUERIES, BLOCKS = 4096, 512, 16
+#: Partitions of the search, at most.
+TASKS = 20_000
 
 _HITS = "query_id long, vec_id long, score long"
 
 
-def _packed(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows ``vec_id, units`` dealt into numbered groups of about ``size``."""
-    groups = max(1, -(-rows.count() // size))
+def _packed(rows: DataFrame, groups: int, name: str) -> DataFrame:
+    """Rows ``vec_id, units`` dealt into numbered groups."""
     dealt = rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
     return dealt.groupBy(name).agg(F.collect_list(F.struct("vec_id", "units")).alias(f"{name}_rows"))
 
@@ -93,23 +94,29 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
     ``vec_id``; with fewer candidates all are returned.
 
     Vectors are dealt into shards of bounded size and queries into blocks;
-    every block meets every shard once.  A shard searches its postings by
-    MaxScore and returns ``k`` hits per query, which are merged at the end.
+    every block meets every shard once, and the meetings of one shard with a
+    few blocks are a task's work.  A shard searches its postings by MaxScore
+    and returns ``k`` hits per query, which are merged at the end.
 
     Vectors that are null or hold a null, infinite or not-a-number component
     take no part, nor do rows without ``vec_id``.  Missing components of
-    shorter vectors count as zero.  Of rows with one ``vec_id`` and equal
+    shorter vectors count as zero, so an empty vector scores 0 with all others.  Of rows with one ``vec_id`` and equal
     scores each is a hit.  An empty table gives an empty result.
     """
     ship_package(vectors.sparkSession)
     x = F.col("embedding").cast("array<double>")
     fine = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     units = F.transform(x, lambda v: F.floor(v * scale).cast("long"))
-    rows = stored(vectors.where(fine & F.col("vec_id").isNotNull() & (F.size("embedding") > 0)).select("vec_id", units.alias("units"), F.coalesce(is_query, F.lit(False)).alias("asks")), "vectors")
-    blocks = _packed(rows.where("asks").select("vec_id", "units"), QUERIES, "block")
-    count = max(1, -(-rows.where("asks").count() // QUERIES))
-    shards = _packed(rows.select("vec_id", "units"), SHARD, "shard")
-    meetings = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).join(blocks, "block")
+    rows = stored(vectors.where(fine & F.col("vec_id").isNotNull()).select("vec_id", units.alias("units"), F.coalesce(is_query, F.lit(False)).alias("asks")), "vectors")
+    asking = rows.where("asks")
+    n_shards, n_blocks = max(1, -(-rows.count() // SHARD)), max(1, -(-asking.count() // QUERIES))
+    n_teams = -(-n_blocks // BLOCKS)
+    shards = _packed(rows.select("vec_id", "units"), n_shards, "shard").withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(n_teams - 1))))
+    blocks = _packed(asking.select("vec_id", "units"), n_blocks, "block").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+    # A given number of partitions keeps small shards, whose search takes long, from being put together.
+    tasks, place = min(n_shards * n_teams * 2, TASKS), ["shard", "team"]
+    blocks = blocks.withColumn("team", F.floor(F.col("block") / BLOCKS).cast("int"))
+    meetings = shards.repartition(tasks, *place).join(blocks.repartition(tasks, *place), place)
     hits = meetings.select("shard_rows", "block_rows").mapInArrow(_searcher(k), _HITS)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

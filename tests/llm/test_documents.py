@@ -115,6 +115,21 @@ def test_source_mix(docs, nothing, spark):
     assert [r["taken"] for r in mixing.mix_sources(spark.createDataFrame([(1, None, None, None, "", "")], SCHEMA)).collect()] == [0]
 
 
+def test_source_mix_fills_targets_with_unequal_chances(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(["w"] * 2 ** rng.randint(0, 7)), rng.choice("aab")) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING")
+    found = [r for r in mixing.mix_sources(docs, weights=(1, 3)).collect() if r["target"] % r["source_size"]]
+    more = defaultdict(list)
+    for r in found:
+        more[r["size"]].append(r["copies"] - int(r["target"] // r["source_size"]))
+    shares = [sum(x) / len(x) for _, x in sorted(more.items())]
+    assert shares[0] < 0.5 * shares[4] < 0.5 * shares[7] + 0.1 and shares[2] < shares[5]
+    # No document that was left out would still fit.
+    gap = found[0]["target"] - sum(r["taken"] for r in found)
+    assert 0 <= gap < min(size for size, x in more.items() if 0 in x)
+
+
 def test_shards_follow_a_connected_curve(spark):
     cells = spark.range(8**3).select((F.col("id") % 8).alias("x"), (F.floor(F.col("id") / 8) % 8).alias("y"), F.floor(F.col("id") / 64).alias("z"))
     path = [tuple(r)[:3] for r in sharding.hilbert_index(cells, ["x", "y", "z"], bits=3).orderBy("curve").collect()]

@@ -124,5 +124,7 @@ def test_top_inner_products(spark, monkeypatch, shard, queries):
         expected += [(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)]
     found = top_k.top_inner_products(table, F.col("vec_id") % 10 == 0).collect()
     assert sorted(map(tuple, found)) == expected
+    empty = spark.createDataFrame([(0, []), (1, [-1.0]), (2, [2.0]), (3, [])], "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    assert sorted(map(tuple, top_k.top_inner_products(empty, F.col("vec_id") % 2 == 0, k=2).collect())) == [(0, 1, 1, 0), (0, 2, 2, 0), (2, 1, 0, 0), (2, 2, 3, 0)]
     assert top_k.top_inner_products(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
     assert len(top_k.top_inner_products(table.where("vec_id < 3"), F.col("vec_id") == 0).collect()) == 2
