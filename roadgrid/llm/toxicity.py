@@ -20,13 +20,17 @@ from roadgrid.session import ship_package
 #: Labelled documents that a grammar is fitted on, at most.
 TRAINING_ROWS = 20_000
 
-#: Beginnings of words that insult; more are learned from labels.
+#: Words that insult, of which endings of up to ``ENDING`` letters are other forms; beginnings of more words are learned from labels.
 INSULTS = (
-    "idiot moron stupid pathetic worthless loser scum trash clown disgusting imbecile retard bastard bitch asshole fuckface dickhead dumbass "
+    "idiot moron stupid pathetic worthless loser scum scumbag trash clown disgusting imbecile retard bastard bitch asshole fuckface dickhead dumbass "
     "arschloch schlampe hurensohn wichser abschaum connard salope enculé abruti ordure pendejo cabrón gilipollas puta"
 ).split()
-#: Beginnings of verbs that threaten someone when a target follows soon, or an object went before.
-THREATS = "kill murder strangle stab umbringen töte tuer tuerai matar mataré".split()
+ENDING = 2
+#: Whole words that threaten someone when a target follows soon, or an object went before.
+THREATS = frozenset(
+    "kill kills killed killing murder murders murdered murdering strangle strangles strangled strangling stab stabs stabbed stabbing "
+    "umbringen umbringe umgebracht töte töten tötet tuer tue tuerai tuerons matar mato mataré mataremos".split()
+)
 #: Whole words that name a target: of threats and insults; in the form that goes before a verb; of threats only; of insults only.
 TARGETS = frozenset("you yourself him them du toi vous tu usted ustedes".split())
 OBJECTS = frozenset("dich dir euch te ti".split())
@@ -143,20 +147,20 @@ class ToxicityGrammar:
     @cached_property
     def _marks(self) -> re.Pattern:
         """Finds the words that can give a clause any strength."""
-        stems = sorted({*self.stems, *THREATS}, key=len, reverse=True)
-        return re.compile(rf"(?<![^\W\d_])(?:{'|'.join(map(re.escape, stems))})")
+        stems, threats = ("|".join(map(re.escape, sorted(words, key=len, reverse=True))) for words in (self.stems, THREATS))
+        return re.compile(rf"(?<![^\W\d_])(?:{stems}|(?:{threats})(?![^\W\d_]))")
 
     @cached_property
     def _clauses(self) -> Transducer:
         return clause_grammar()
 
     def _insult(self, word: str) -> str:
-        return next((word[:n] for n in range(len(word), 0, -1) if word[:n] in self.stems), "")
+        return next((word[:n] for n in range(len(word), 0, -1) if word[:n] in self.stems and (len(word) - n <= ENDING or word[:n] not in INSULTS)), "")
 
     def _class(self, word: str) -> tuple[str, float]:
         if stem := self._insult(word):
             return "insult" if stem in INSULTS else "mark", self.stems[stem]
-        if word.startswith(tuple(THREATS)):
+        if word in THREATS:
             return "threat", 1.0
         return next((name for name, words in WORDS.items() if word in words), "other"), 1.0
 
@@ -304,7 +308,8 @@ def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar) -> DataFrame:
     Takes ``doc_id, text`` (other columns are ignored).  The score is the
     chance, from 0 to 1, that a document counts as toxic; ``predicted`` is 1
     from 0.5 on.  Null and empty texts have no strength and get the lowest
-    score.  Rows that share a ``doc_id`` are scored one by one.
+    score.  Rows that share a ``doc_id`` are scored one by one.  An empty table
+    gives an empty result.
     """
     ship_package(docs.sparkSession)
     rows = docs.select("doc_id", "text").mapInArrow(_strengths(grammar, ["doc_id"]), "doc_id long, strength double")

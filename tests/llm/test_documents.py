@@ -270,6 +270,13 @@ def test_threats_keep_denial_and_reports_until_their_target():
     assert grammar.strength("Can you kill the lights before you go?") == 0
 
 
+def test_words_that_only_begin_like_threats_or_insults_are_harmless():
+    grammar = toxicity.ToxicityGrammar(dict.fromkeys(toxicity.INSULTS, 1.0))
+    harmless = ["This stable release lets you update", "Killer whales follow you", "You are the putative author", "You need a flame retardant", "He is a clownfish"]
+    assert [grammar.strength(t) for t in harmless] == [0] * 5
+    assert grammar.strength("They killed him") == toxicity.THREAT and grammar.strength("You are idiots") == 1
+
+
 def test_insults_without_a_target_count_less(spark):
     rng = random.Random(6)
     insults = "trash clown idiot scum loser".split()
