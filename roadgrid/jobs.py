@@ -118,6 +118,13 @@ def window_filter(spark: SparkSession, root: str) -> DataFrame:
     return R.window_filter(_ways(spark, root))
 
 
+def stored_window_filter(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Ways in a window, read from a way layer that is stored in the order of places."""
+    path = out_dir or scratch_path(spark, "ways")
+    EX.sink_way_layer(_entities(spark, root), path)
+    return R.stored_window_filter(spark, path)
+
+
 def way_endpoints(spark: SparkSession, root: str) -> DataFrame:
     return R.way_endpoints(_ways(spark, root))
 

@@ -18,10 +18,15 @@ aggregates, and percentiles and sample numbers come from
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadgrid.operators.ranking import exact_percentiles, join_on_keys, with_group_rank
+from roadgrid.session import ship_package
 
 GROUP = ["run_label", "query_name"]
 PERCENTILES = (0.25, 0.5, 0.75, 0.95, 0.99)
@@ -294,9 +299,9 @@ def timing_density(samples: DataFrame, points: int = 100) -> DataFrame:
 
     Bandwidth ``h = stdev * n ** (-1/5)`` (stdev with ``n - 1``); only groups
     with two or more samples and some spread get a curve.  The group figures
-    (one row per group) meet the samples in a join, each sample is spread
-    over the grid, and the kernel terms are summed with a map-side partial
-    aggregate.
+    (one row per group) meet the samples in a join.  Every task adds up whole
+    curves, so what is shuffled after it depends on the number of groups and
+    tasks, not of samples.
     """
     s = F.col("seconds")
     figures = samples.groupBy(*GROUP).agg(
@@ -305,17 +310,46 @@ def timing_density(samples: DataFrame, points: int = 100) -> DataFrame:
         F.max(s).alias("hi"),
         F.stddev_samp(s).alias("sd"),
     ).filter((F.col("n") >= 2) & (F.col("hi") > F.col("lo")))
-    framed = samples.select(*GROUP, "seconds").join(figures, GROUP)
+    ship_package(samples.sparkSession)
     h = F.col("sd") * F.pow(F.col("n"), F.lit(-0.2))
-    grid = framed.select(
-        *GROUP, "seconds", "n", "lo", "hi", h.alias("h"),
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_no"),
-    )
+    framed = samples.where(s.isNotNull()).select(*GROUP, "seconds").join(figures.select(*GROUP, "n", "lo", "hi", h.alias("h")), GROUP)
+    curves = framed.mapInArrow(_curve_sums(points), "run_label string, query_name string, n long, lo double, hi double, h double, sums array<double>")
+    terms = curves.select(*GROUP, "n", "lo", "hi", "h", F.posexplode("sums").alias("point_no", "term"))
     x = F.col("lo") + F.col("point_no") * (F.col("hi") - F.col("lo")) / float(points - 1)
-    z = (x - F.col("seconds")) / F.col("h")
-    phi = F.exp(-0.5 * z * z) / F.sqrt(F.lit(2.0 * 3.141592653589793))
-    terms = grid.select(*GROUP, F.col("point_no").cast("int").alias("point_no"), x.alias("x"), (phi / (F.col("n") * F.col("h"))).alias("k"))
-    return terms.groupBy(*GROUP, "point_no").agg(F.first("x").alias("x"), F.sum("k").alias("density"))
+    density = F.sum("term") / (F.first("n") * F.first("h") * F.sqrt(F.lit(2.0 * 3.141592653589793)))
+    return terms.groupBy(*GROUP, "point_no").agg(F.first(x).alias("x"), density.alias("density"))
+
+
+#: Curves that a task of :func:`timing_density` holds before it passes them on, and samples it spreads at once.
+CURVES, SPREAD = 10_000, 4096
+
+
+def _curve_sums(points: int) -> Callable:
+    """Sums of the kernel terms at every point, for each group that a task meets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple, np.ndarray] = {}
+        steps = np.arange(points) / (points - 1)
+
+        def passed_on() -> pa.RecordBatch:
+            columns = list(zip(*sums)) + [list(sums.values())]
+            types = [pa.string(), pa.string(), pa.int64(), *[pa.float64()] * 3, pa.list_(pa.float64())]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["run_label", "query_name", "n", "lo", "hi", "h", "sums"])
+
+        for batch in batches:
+            for group, rows in batch.to_pandas().groupby(["run_label", "query_name", "n", "lo", "hi", "h"], sort=False, dropna=False)["seconds"]:
+                *_, lo, hi, h = group
+                total = sums.setdefault(group, np.zeros(points))
+                for start in range(0, len(rows), SPREAD):
+                    z = (lo + steps * (hi - lo) - rows.to_numpy()[start : start + SPREAD, None]) / h
+                    total += np.exp(-0.5 * z * z).sum(axis=0)
+            if len(sums) >= CURVES:
+                yield passed_on()
+                sums.clear()
+        if sums:
+            yield passed_on()
+
+    return run
 
 
 #: Evenly spaced quantiles that an approximate figure is read from.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadgrid.functions import geometry as G
 from roadgrid.operators import entities as E
+from roadgrid.operators.clustering import cluster_by_place
 from roadgrid.operators import layers as L
 from roadgrid.session import stored
 from roadgrid.sources import geoparquet as GP
@@ -37,8 +38,9 @@ def points_for_layer(entities: DataFrame) -> DataFrame:
     return pts.select("id", "tags", G.point_geometry(F.col("x"), F.col("y")).alias("geometry"))
 
 
-def ways_for_layer(entities: DataFrame) -> DataFrame:
-    ways = L.build_ways(entities)
+def ways_for_layer(entities: DataFrame, files: int | None = None) -> DataFrame:
+    """The way layer as it is written: ordered by place, so that window queries skip most of it."""
+    ways = cluster_by_place(L.build_ways(entities), G.bounds("vertices"), files)
     return ways.select("id", "tags", G.line_geometry("vertices").alias("geometry"))
 
 

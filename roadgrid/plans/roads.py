@@ -9,10 +9,11 @@ any qualifying rows; no result is sorted only to make a limit repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrid.functions import geometry as G
+from roadgrid.sources import geoparquet as GP
 
 MAJOR_CLASSES = ("primary", "secondary", "tertiary")
 # Window of the fixed spatial filter: x 15.94-15.95, y 45.81-45.83 (closed).
@@ -193,6 +194,19 @@ def window_filter(ways: DataFrame, box=WINDOW_BOX) -> DataFrame:
     )
 
 
+def stored_window_filter(spark: SparkSession, path: str, box=WINDOW_BOX) -> DataFrame:
+    """:func:`window_filter` over a way layer written as GeoParquet.
+
+    The scan skips files and row groups whose boxes lie outside the window,
+    and only ways whose own box meets it are decoded.
+    """
+    xmin, ymin, xmax, ymax = box
+    rows = GP.read_geoparquet(spark, path, decode=False).filter(
+        (F.col("bbox.xmin") <= xmax) & (F.col("bbox.xmax") >= xmin) & (F.col("bbox.ymin") <= ymax) & (F.col("bbox.ymax") >= ymin)
+    )
+    return window_filter(rows.select("id", "tags", GP.decode_wkb("geometry")["parts"][0].alias("vertices")), box)
+
+
 def way_endpoints(ways: DataFrame, limit: int | None = 100) -> DataFrame:
     """First and last vertex and length of any ``limit`` ways."""
     rows = ways if limit is None else ways.limit(limit)

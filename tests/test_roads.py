@@ -20,6 +20,7 @@ CASES = [
     ("way_centroids", S.WAY_CENTROIDS_SQL),
     ("way_start_end_points", S.WAY_START_END_POINTS_SQL),
     ("window_filter", S.WINDOW_FILTER_SQL),
+    ("stored_window_filter", S.WINDOW_FILTER_SQL),
     ("build_points", S.BUILD_POINTS_SQL),
 ]
 

@@ -99,3 +99,14 @@ def test_approx_quantiles_stay_within_rank_error(spark):
         for p, v in ((0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])):
             low, high = np.interp([p * (n - 1) - 0.01 * n, p * (n - 1) + 0.01 * n], range(n), vals)
             assert low - 1e-9 <= v <= high + 1e-9
+
+
+def test_density_shuffles_curves_and_not_samples(spark, monkeypatch):
+    monkeypatch.setattr(T, "SPREAD", 7)
+    values = np.random.default_rng(3).gamma(2.0, size=5000)
+    rows = [("r", "q", float(v)) for v in values] + [("r", "flat", 1.0)] * 3 + [("r", "one", 1.0), ("r", "q", None)]
+    found = T.timing_density(spark.createDataFrame(rows, "run_label STRING, query_name STRING, seconds DOUBLE").repartition(3)).orderBy("point_no").collect()
+    x, h = np.linspace(values.min(), values.max(), 100), values.std(ddof=1) * len(values) ** -0.2
+    expected = np.exp(-0.5 * ((x[:, None] - values) / h) ** 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
+    assert [r["query_name"] for r in found] == ["q"] * 100
+    assert np.allclose([r["x"] for r in found], x) and np.allclose([r["density"] for r in found], expected)
