@@ -121,3 +121,13 @@ def test_segment_distance_cases_and_random_pairs(spark):
         assert got[i] == pytest.approx(expected, abs=1e-12), (a, b)
         if expected == 0.0:
             assert got[i] == 0.0, (a, b)
+
+
+def test_pairs_of_points_and_lines_are_not_shuffled(spark):
+    points = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0015, 0.0005), (3, 0.5, 0.5)], "id BIGINT, x DOUBLE, y DOUBLE")
+    lines = spark.createDataFrame([(7, [(0.0, 0.0), (0.001, 0.0), (0.003, 0.0)])], "id BIGINT, vertices ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>")
+    near = SP.points_near_lines(points, lines, 0.001)
+    assert sorted((r["point_id"], r["line_id"], round(r["distance"], 9)) for r in near.collect()) == [(1, 7, 0.0), (2, 7, 0.0005)]
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    first = plan.split("Initial Plan")[-1].split("SortMergeJoin")
+    assert len(first) > 1 and "Exchange" not in first[0]
