@@ -131,3 +131,16 @@ def test_pairs_of_points_and_lines_are_not_shuffled(spark):
     plan = near._jdf.queryExecution().executedPlan().toString()
     first = plan.split("Initial Plan")[-1].split("SortMergeJoin")
     assert len(first) > 1 and "Exchange" not in first[0]
+
+
+def test_limited_pairs_end_the_search_early(spark, monkeypatch):
+    rows = [(i, [(0.0, i * 0.001), (0.001, i * 0.001), (0.002, i * 0.001)]) for i in range(6)]
+    lines = spark.createDataFrame(rows, "id BIGINT, vertices ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>")
+    # Two lines alone have too many close segments for the search: all pairs are looked for.
+    zigzag = spark.createDataFrame([(i, [(0.0001 * k, 0.0001 * (k % 2)) for k in range(40)]) for i in (1, 2)], lines.schema)
+    assert [(r["left_id"], r["right_id"], r["distance"]) for r in SP.some_lines_within(zigzag, 0.01, 5).collect()] == [(1, 2, 0.0)]
+    monkeypatch.setattr(SP, "lines_within", None)
+    few = SP.some_lines_within(lines, 0.01, 4).collect()
+    assert len({(r["left_id"], r["right_id"]) for r in few}) == len(few) == 4
+    for r in few:
+        assert r["left_id"] < r["right_id"] and r["distance"] == pytest.approx((r["right_id"] - r["left_id"]) * 0.001)
