@@ -28,20 +28,21 @@ def curve_position(x: Column, y: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(DIGITS - 1)), F.lit(0).cast("long"), joined)
 
 
-def cluster_by_place(layer: DataFrame, box: Column, files: int | None = None) -> DataFrame:
+def cluster_by_place(layer: DataFrame, box: Column, files: int | None = None, within: tuple[str, ...] = ()) -> DataFrame:
     """``layer`` in partitions along a curve, each sorted by it.
 
     ``box`` is a struct ``xmin, ymin, xmax, ymax``.  A row with a large box,
     such as a line to a wrong location, would widen the range of its whole
     file, so rows are ordered by size class first: each doubling beyond
     ``ORDINARY`` is a class.  Rows at one place share a partition.  Rows without a box come
-    first.
+    first.  Columns named in ``within`` order the rows before all else.
     """
     b = F.col("_box")
     extent = F.greatest(b["xmax"] - b["xmin"], b["ymax"] - b["ymin"])
     size = F.when(extent > ORDINARY, F.ceil(F.log2(extent / ORDINARY))).otherwise(0)
     place = curve_position((b["xmin"] + b["xmax"]) / 2, (b["ymin"] + b["ymax"]) / 2)
     keyed = layer.withColumn("_box", box).withColumns({"_size": size, "_place": place}).drop("_box")
-    keys = ["_size", "_place"]
+    added = ["_size", "_place"]
+    keys = [*within, *added]
     ranged = keyed.repartitionByRange(files, *keys) if files else keyed.repartitionByRange(*keys)
-    return ranged.sortWithinPartitions(*keys).drop(*keys)
+    return ranged.sortWithinPartitions(*keys).drop(*added)

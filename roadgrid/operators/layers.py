@@ -68,7 +68,7 @@ def resolve_way_vertices(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     vertices = F.transform(ordered, lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
     # An id that went through an expression is shuffled anew right below the
     # join, which lets adaptive execution split a node that very many ways share.
-    fresh = nodes.select(F.col("node_id").bitwiseXOR(F.lit(0).cast("bigint")).alias("node_id"), "x", "y")
+    fresh = nodes.select(F.greatest("node_id", "node_id").alias("node_id"), "x", "y")
     return refs.join(fresh, "node_id").groupBy("way_id").agg(vertices.alias("vertices"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgrid.functions import geometry as G
@@ -100,6 +100,21 @@ def file_to_layers(
     raise ValueError(f"no reader for map file: {path}")
 
 
+def features_by_file(entities: DataFrame) -> DataFrame:
+    """Both layers of many extracts, each from its own entities alone: ``file_id, layer, id, tags, vertices``.
+
+    Ids are unique only within a file, so the layers are built with ids that name the file too.
+    """
+
+    def named(i: Column) -> Column:
+        return F.struct("file_id", i.alias("id"))
+
+    own = entities.withColumns({"id": named(F.col("id")), "refs": F.transform("refs", named)})
+    points = L.build_points(own).select("id", "tags", F.array(F.struct("x", "y")).alias("vertices"))
+    layers = points.withColumn("layer", F.lit("points")).unionByName(L.build_ways(own).withColumn("layer", F.lit("ways")))
+    return layers.select("id.file_id", "layer", "id.id", "tags", "vertices")
+
+
 def map_files_to_layers(files: DataFrame, out_dir: str) -> DataFrame:
     """Write the point and way layer of every map file in a table ``file_id, file_path, content``.
 
@@ -109,7 +124,8 @@ def map_files_to_layers(files: DataFrame, out_dir: str) -> DataFrame:
     target fails the job.  Damaged files add nothing and are listed in
     ``<out_dir>/_damaged``, files with another ending in ``<out_dir>/_unsupported``.
 
-    All files are decoded in one pass.  Returns the written rows of all files:
+    All files are decoded in one pass, and their layers built and written in
+    another, however many there are.  Returns the written rows of all files:
     ``file_id, layer, id, tags, vertices``.
     """
     spark, out = files.sparkSession, out_dir.rstrip("/")
@@ -118,7 +134,7 @@ def map_files_to_layers(files: DataFrame, out_dir: str) -> DataFrame:
     xml = xml.withColumn("damaged", ~F.col("well_formed")).drop("well_formed")
     decoded = P.entities_from_contents(files.where(is_pbf)).select(xml.columns).unionByName(xml)
     path = f"{out}/_entities"
-    decoded.repartition("file_id", F.pmod(F.xxhash64("id"), F.lit(16))).write.partitionBy("file_id").parquet(path)
+    decoded.write.parquet(path)
     entities = spark.read.schema(decoded.schema).parquet(path)
 
     listed = files.select("file_id", "file_path")
@@ -128,14 +144,16 @@ def map_files_to_layers(files: DataFrame, out_dir: str) -> DataFrame:
 
     # One name for each file reaches the driver, as each file has datasets of its own.
     good = listed.where(is_xml | is_pbf).join(damaged, "file_id", "left_anti").collect()
-    for file in good:
-        own = entities.where((F.col("file_id") == file["file_id"]) & F.col("kind").isNotNull()).drop("file_id", "damaged")
-        target = f"{out}/{file['file_id']}/{layer_stem(file['file_path'])}"
-        GP.write_geoparquet(points_for_layer(own), f"{target}_points")
-        GP.write_geoparquet(ways_for_layer(own), f"{target}_ways")
-
     if not good:
         return spark.createDataFrame([], "file_id BIGINT, layer STRING, id BIGINT, tags MAP<STRING, STRING>, vertices ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>")
+    stems = {file["file_id"]: f"{file['file_id']}/{layer_stem(file['file_path'])}" for file in good}
+    targets = spark.createDataFrame(list(stems.items()), "file_id BIGINT, target STRING")
+    features = features_by_file(entities.where(F.col("kind").isNotNull())).join(targets, "file_id")
+    rows = features.select(F.concat_ws("_", "target", "layer").alias("dataset"), "id", "tags", "vertices")
+    clustered = cluster_by_place(rows, G.bounds("vertices"), within=("dataset",))
+    geometry = F.when(F.col("dataset").endswith("_points"), G.point_geometry(F.col("vertices")[0]["x"], F.col("vertices")[0]["y"])).otherwise(G.line_geometry("vertices"))
+    GP.write_datasets(clustered.select("dataset", "id", "tags", geometry.alias("geometry")), out, [f"{stem}_{layer}" for stem in stems.values() for layer in ("points", "ways")])
+
     written = GP.read_geoparquet(spark, f"{out}/{{-,}}[0-9]*/*_{{points,ways}}")
     place = r"/(-?\d+)/[^/]+_(points|ways)/[^/]+$"
     return written.select(

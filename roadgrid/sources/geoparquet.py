@@ -25,10 +25,12 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,8 @@ from roadgrid.session import ship_package
 
 FORMAT = "roadgrid_geoparquet"
 CURRENT_MARKER = "_current"
+#: The staging folder's list of the datasets that one job writes.
+DATASETS = "datasets.json"
 GEO_VERSION = "1.1.0"
 BBOX_TYPE = pa.struct([("xmin", pa.float64()), ("ymin", pa.float64()), ("xmax", pa.float64()), ("ymax", pa.float64())])
 
@@ -63,101 +67,137 @@ def _join(base: str, name: str) -> str:
 
 
 @dataclass
-class StagedFile(WriterCommitMessage):
+class StagedFile:
     staged: str
     final: str
-    rows: int
 
 
-#: Rows in a row group; a task holds no more of them than that.
+@dataclass
+class StagedFiles(WriterCommitMessage):
+    files: list[StagedFile]
+
+
+#: Rows and bytes in a row group; a task holds no more of them than that and one batch.
 ROW_GROUP = 64 * 1024
+ROW_GROUP_BYTES = 16 << 20
+
+
+class DataFile:
+    """A file that a task writes: geometry becomes WKB, and every row gets its bbox."""
+
+    def __init__(self, path: str, geometry: str):
+        fs, p = _filesystem(path)
+        self.out, self.geometry = fs.open_output_stream(p), geometry
+        self.writer: pq.ParquetWriter | None = None
+        self.types: set[str] = set()
+        self.box = [float("inf"), float("inf"), float("-inf"), float("-inf")]
+        self.waiting: list[pa.Table] = []
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        place = batch.schema.get_field_index(self.geometry)
+        data, x0, y0, x1, y1, seen = wkb.encode(batch.column(place))
+        self.types |= seen
+        if np.isfinite(x0).any():
+            self.box = [min(self.box[0], np.nanmin(x0)), min(self.box[1], np.nanmin(y0)),
+                        max(self.box[2], np.nanmax(x1)), max(self.box[3], np.nanmax(y1))]
+        columns = [data if i == place else column for i, column in enumerate(batch.columns)]
+        columns.append(pa.StructArray.from_arrays([pa.array(v) for v in (x0, y0, x1, y1)], fields=list(BBOX_TYPE)))
+        self.waiting.append(pa.Table.from_arrays(columns, names=[*batch.schema.names, "bbox"]))
+        if sum(t.num_rows for t in self.waiting) >= ROW_GROUP or sum(t.nbytes for t in self.waiting) >= ROW_GROUP_BYTES:
+            self.flush()
+
+    def flush(self) -> None:
+        if self.writer is None:
+            self.writer = pq.ParquetWriter(self.out, self.waiting[0].schema, compression="zstd")
+        if self.waiting:
+            self.writer.write_table(pa.concat_tables(self.waiting), row_group_size=ROW_GROUP)
+            self.waiting = []
+
+    def close(self) -> None:
+        self.flush()
+        self.writer.add_key_value_metadata({"geo": geo_footer(self.geometry, self.types, self.box)})
+        self.writer.close()
+        self.out.close()
+
+
+def geo_footer(geometry: str, types: set[str], box: list[float] | None) -> str:
+    """The footer that declares the geometry column; an empty file has no bounding box."""
+    column = {"encoding": "WKB", "geometry_types": sorted(types), "covering": {"bbox": {k: ["bbox", k] for k in ("xmin", "ymin", "xmax", "ymax")}}}
+    if box is not None:
+        column["bbox"] = [float(v) for v in box]
+    return json.dumps({"version": GEO_VERSION, "primary_column": geometry, "columns": {geometry: column}})
+
+
+def _runs(batch: pa.RecordBatch, column: str | None) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """The rows of a batch by dataset, as the named column tells it, without that column."""
+    if column is None:
+        yield "", batch
+        return
+    runs = pc.run_end_encode(batch[column])
+    rows, start = batch.drop_columns(column), 0
+    for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+        yield name, rows.slice(start, end - start)
+        start = end
 
 
 class GeoParquetWriter(DataSourceArrowWriter):
-    """Per task: encode geometry to WKB, add bbox, write one staged file."""
+    """Per task: write one staged file, or one for each dataset that the rows name."""
 
     def __init__(self, options: dict, schema: StructType):
         self.target = options["data_dir"]
         self.staging = options["staging_dir"]
         self.job = options["job_id"]
         self.geometry = options.get("geometry_column", "geometry")
+        self.dataset = options.get("dataset_column")
         self.schema = schema
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> StagedFile:
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> StagedFiles:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        attempt = ctx.attemptNumber() if ctx else 0
-        name = f"part-{part:05d}-{self.job}.parquet"
-        staged = _join(self.staging, f"{name}.attempt-{attempt}-{uuid.uuid4().hex[:8]}")
-        fs, p = _filesystem(staged)
-        rows = 0
-        writer = None
-        types: set[str] = set()
-        box = [float("inf"), float("inf"), float("-inf"), float("-inf")]
-        waiting: list[pa.Table] = []
+        name = f"part-{ctx.partitionId() if ctx else 0:05d}-{self.job}.parquet"
+        files: list[StagedFile] = []
+        current, file = None, None
         for batch in iterator:
             if batch.num_rows == 0:
                 continue
-            geom = batch.column(batch.schema.get_field_index(self.geometry))
-            data, x0, y0, x1, y1, seen = wkb.encode(geom)
-            types |= seen
-            if np.isfinite(x0).any():
-                box = [min(box[0], np.nanmin(x0)), min(box[1], np.nanmin(y0)),
-                       max(box[2], np.nanmax(x1)), max(box[3], np.nanmax(y1))]
-            cols, names = [], []
-            for i, f in enumerate(batch.schema):
-                if f.name == self.geometry:
-                    cols.append(data)
-                else:
-                    cols.append(batch.column(i))
-                names.append(f.name)
-            cols.append(pa.StructArray.from_arrays([pa.array(v) for v in (x0, y0, x1, y1)], fields=list(BBOX_TYPE)))
-            names.append("bbox")
-            waiting.append(pa.Table.from_arrays(cols, names=names))
-            rows += batch.num_rows
-            if writer is None:
-                out = fs.open_output_stream(p)
-                writer = pq.ParquetWriter(out, waiting[0].schema, compression="zstd")
-            if sum(t.num_rows for t in waiting) >= ROW_GROUP:
-                writer.write_table(pa.concat_tables(waiting), row_group_size=ROW_GROUP)
-                waiting = []
-        if writer is not None:
-            if waiting:
-                writer.write_table(pa.concat_tables(waiting), row_group_size=ROW_GROUP)
-            writer.add_key_value_metadata({"geo": self.geo(types, box)})
-            writer.close()
-            out.close()
-        return StagedFile(staged=staged if rows else "", final=_join(self.target, name), rows=rows)
-
-    def geo(self, types: set[str], box: list[float] | None) -> str:
-        """The footer that declares the geometry column; an empty file has no bounding box."""
-        column = {"encoding": "WKB", "geometry_types": sorted(types), "covering": {"bbox": {k: ["bbox", k] for k in ("xmin", "ymin", "xmax", "ymax")}}}
-        if box is not None:
-            column["bbox"] = [float(v) for v in box]
-        return json.dumps({"version": GEO_VERSION, "primary_column": self.geometry, "columns": {self.geometry: column}})
-
-    def write_empty(self) -> None:
+            for dataset, rows in _runs(batch, self.dataset):
+                if file is None or dataset != current:
+                    if file is not None:
+                        file.close()
+                    staged = _join(self.staging, f"{name}.attempt-{uuid.uuid4().hex}")
+                    files.append(StagedFile(staged, _join(self.target, f"{dataset}/{name}" if dataset else name)))
+                    current, file = dataset, DataFile(staged, self.geometry)
+                file.add(rows)
+        if file is not None:
+            file.close()
+        return StagedFiles(files)
+
+    def write_empty(self, folder: str) -> None:
         """One file without rows, so that an empty layer keeps its schema."""
-        fields = [pa.field(f.name, pa.binary()) if f.name == self.geometry else f for f in to_arrow_schema(self.schema)]
-        schema = pa.schema([*fields, pa.field("bbox", BBOX_TYPE)], metadata={"geo": self.geo(set(), None)})
-        fs, p = _filesystem(_join(self.target, f"part-00000-{self.job}.parquet"))
+        fields = [pa.field(f.name, pa.binary()) if f.name == self.geometry else f for f in to_arrow_schema(self.schema) if f.name != self.dataset]
+        schema = pa.schema([*fields, pa.field("bbox", BBOX_TYPE)], metadata={"geo": geo_footer(self.geometry, set(), None)})
+        fs, p = _filesystem(_join(folder, f"part-00000-{self.job}.parquet"))
         with fs.open_output_stream(p) as out:
             pq.write_table(schema.empty_table(), out)
 
-    def commit(self, messages: list[StagedFile]) -> None:
-        for m in messages:
-            if m is not None and m.staged:
-                fs, src = _filesystem(m.staged)
-                _, dst = _filesystem(m.final)
-                fs.move(src, dst)
-        if not any(m is not None and m.staged for m in messages):
-            self.write_empty()
-        fs, p = _filesystem(self.staging)
-        fs.delete_dir(p)
-
-    def abort(self, messages: list[StagedFile]) -> None:
+    def commit(self, messages: list[StagedFiles]) -> None:
+        def publish(file: StagedFile) -> str:
+            fs, src = _filesystem(file.staged)
+            fs.move(src, _filesystem(file.final)[1])
+            return file.final.rsplit("/", 1)[0]
+
+        fs, staging = _filesystem(self.staging)
+        folders = [self.target.rstrip("/")]
+        if self.dataset:
+            with fs.open_input_stream(_join(staging, DATASETS)) as listed:
+                folders = [_join(self.target, name) for name in json.loads(listed.read())]
+        with ThreadPoolExecutor(16) as pool:
+            filled = set(pool.map(publish, [file for m in messages if m is not None for file in m.files]))
+            list(pool.map(self.write_empty, [folder for folder in folders if folder not in filled]))
+        fs.delete_dir(staging)
+
+    def abort(self, messages: list[StagedFiles]) -> None:
         fs, p = _filesystem(self.staging)
         if fs.get_file_info(p).type != pafs.FileType.NotFound:
             fs.delete_dir(p)
@@ -211,6 +251,29 @@ def write_geoparquet(df: DataFrame, path: str, overwrite: bool = False, geometry
     return data_dir
 
 
+def write_datasets(df: DataFrame, root: str, names: list[str], dataset_column: str = "dataset", geometry_column: str = "geometry") -> None:
+    """Write many GeoParquet datasets in one job: every row goes to ``<root>/<name>``, as its ``dataset_column`` tells.
+
+    Rows of a dataset should lie together in the partitions of ``df``, as
+    every change of name begins a new file.  Each of ``names`` becomes a
+    dataset, even without rows; if one exists already, nothing is written.
+    """
+    fs, base = _filesystem(root.rstrip("/"))
+    taken = [info.path for info in fs.get_file_info([_join(base, name) for name in names]) if info.type != pafs.FileType.NotFound]
+    if taken:
+        raise FileExistsError(f"GeoParquet target already exists: {taken[0]}")
+    job = uuid.uuid4().hex[:12]
+    staging = _join(base, f"_staging-{job}")
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(fs.create_dir, [staging, *(_join(base, name) for name in names)]))
+    with fs.open_output_stream(_join(staging, DATASETS)) as out:
+        out.write(json.dumps(names).encode())
+    ship_package(df.sparkSession)
+    register(df.sparkSession)
+    options = {"data_dir": root.rstrip("/"), "staging_dir": _join(root, f"_staging-{job}"), "job_id": job, "geometry_column": geometry_column, "dataset_column": dataset_column}
+    df.write.format(FORMAT).mode("append").options(**options).save()
+
+
 def data_folder(path: str) -> str:
     """The folder holding a dataset's current data files."""
     marker = _join(path, CURRENT_MARKER)

@@ -208,6 +208,21 @@ def test_map_files_with_negative_ids(spark, tmp_path):
     assert sorted((r["file_id"], r["layer"], r["id"]) for r in rows) == [(-7, "points", 1), (8, "points", 1)]
 
 
+def test_map_files_take_as_many_jobs_however_many_they_are(spark, tmp_path):
+    way = b"<osm><node id='1' version='1' lat='2.0' lon='3.0'/><node id='2' version='1' lat='%d.0' lon='3.0'/><way id='1' version='1'><nd ref='1'/><nd ref='2'/></way></osm>"
+
+    def jobs_for(count: int) -> int:
+        files = spark.createDataFrame([(i, "a.osm", way % (i + 3)) for i in range(count)], "file_id BIGINT, file_path STRING, content BINARY")
+        spark.sparkContext.setJobGroup(f"maps-{count}", "layers of map files")
+        rows = extract.map_files_to_layers(files, str(tmp_path / f"maps-{count}")).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        ends = {r["file_id"]: [tuple(v) for v in r["vertices"]] for r in rows if r["layer"] == "ways"}
+        assert ends == {i: [(3.0, 2.0), (3.0, i + 3.0)] for i in range(count)} and len(rows) == 3 * count
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"maps-{count}"))
+
+    assert 0 < jobs_for(9) <= jobs_for(2) + 3
+
+
 def test_relation_members_without_types(spark):
     from roadgrid.operators import layers
 
