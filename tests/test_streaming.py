@@ -49,6 +49,17 @@ def test_timing_stream_equals_batch_with_restart_and_replay(spark):
     assert_same_rows(got, expected, digits=9)
 
 
+def test_a_small_batch_never_copies_the_whole_log(spark):
+    log = spark.range(200_000).withColumnRenamed("id", "sample_id").repartition(4)
+    batch = spark.createDataFrame([(5, 1.0), (199_999, 2.0), (200_000, 3.0), (None, 4.0)], "sample_id BIGINT, seconds DOUBLE")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "5MB")
+    try:
+        rows = ST.not_stored(batch, log).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted(r["seconds"] for r in rows) == [3.0, 4.0]
+
+
 def test_points_stream_keeps_the_highest_version(spark):
     root = data_root("odd")
     ents = spark.read.parquet(f"{root}/osm_entities.parquet")
