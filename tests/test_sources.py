@@ -1,5 +1,6 @@
 """Readers and writers: XML tiles, GeoParquet and stored result documents."""
 
+import glob
 import json
 import os
 import statistics
@@ -7,6 +8,7 @@ import xml.etree.ElementTree as ET
 from datetime import datetime, timezone
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -288,3 +290,18 @@ def test_stats_csv_has_one_headed_file_per_run(spark):
         assert len(csvs) == 1
         with open(os.path.join(out, d, csvs[0])) as f:
             assert f.readline().strip() == ",".join(RUNS.STATS_CSV_COLUMNS)
+
+
+def test_long_lines_fill_a_row_group_with_fewer_rows(spark):
+    """A task holds a row group in memory, so it ends by size as well as by rows."""
+    path = scratch_path(spark, "long-lines")
+    vertices = F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.struct(i.cast("double").alias("x"), F.col("id").cast("double").alias("y")))
+    lines = spark.range(0, 4000, 1, 1).select("id", G.line_geometry(vertices).alias("geometry"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        folder = GP.write_geoparquet(lines, path)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    (file,) = glob.glob(f"{folder}/*.parquet")
+    groups = pq.ParquetFile(file).metadata
+    assert groups.num_row_groups >= 2 and groups.num_rows == 4000
