@@ -11,16 +11,46 @@ none.  Null and empty texts are one group of copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadgrid.llm import exact_dedup, mixing, near_dedup, packing, toxicity
 from roadgrid.llm.common import stored
 from roadgrid.sources.tables import read_table
 
+#: Bits of a row's number that tell its place in its file; the others number the files.
+FILE_ROW_BITS = 40
+
+
+def _placed(docs: DataFrame) -> DataFrame | None:
+    """``key, doc`` with keys that tell the file of each row and its place there.
+
+    None if ``docs`` isn't every row of some files, each once: only then do
+    the same rows come with the same keys whenever they are read.
+    """
+    try:
+        placed = docs.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), F.struct("*").alias("doc"))
+        held = docs.sparkSession.read.parquet(*map(unquote, docs.inputFiles())).count()
+    except AnalysisException:
+        return None
+    # One row for each file.
+    numbers = placed.select("file").distinct().select("file", (F.row_number().over(Window.orderBy("file")) - 1).cast("long").alias("number"))
+    rows = placed.join(F.broadcast(numbers), "file").select((F.shiftleft("number", FILE_ROW_BITS) + F.col("row")).alias("key"), "doc")
+    found = rows.agg(F.count(F.lit(1)), F.count_distinct("key")).first()
+    return rows if tuple(found) == (held, held) else None
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``key, doc``: every row with a number of its own, stored so that the number stays."""
+    """``key, doc``: every row with a number of its own, which stays when the rows are read again.
+
+    The texts of a stored table aren't copied for this; other rows are stored with their numbers.
+    """
+    rows = _placed(docs)
+    if rows is not None:
+        return rows
     return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")), "keyed")
 
 

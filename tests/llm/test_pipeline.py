@@ -4,8 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from roadgrid.llm.common import stored
 from roadgrid.llm.packing import ID_TYPE
 from roadgrid.llm.tokens import default_ranks_file, encoding
 from roadgrid.session import scratch_path
@@ -38,6 +40,23 @@ def test_one_of_each_group_stays(spark, folder, stage):
     assert _after(spark, stage, folder, rows) == Counter([(4, same, "de", "b"), (None, other, "en", "a")])
 
 
+def test_rows_of_a_stored_table_are_numbered_without_a_copy(spark, folder, monkeypatch):
+    path = f"{folder}/some docs.parquet"
+    spark.createDataFrame([(i % 3, f"text {i}", "en", "a") for i in range(100)], SCHEMA).repartition(4).write.parquet(path)
+    table = spark.read.parquet(path)
+    copies = []
+    monkeypatch.setattr(corpus_pipeline, "stored", lambda df, label: copies.append(label) or stored(df, label))
+    rows = corpus_pipeline._keyed(table)
+    first = {r["key"]: r["doc"]["text"] for r in rows.collect()}
+    assert not copies and sorted(first.values()) == sorted(f"text {i}" for i in range(100))
+    assert first == {r["key"]: r["doc"]["text"] for r in rows.repartition(7).collect()}
+    # Here a row of the file is two rows of the table.
+    twice = corpus_pipeline._keyed(table.withColumn("n", F.explode(F.array(F.lit(1), F.lit(2)))))
+    assert copies == ["keyed"] and twice.select("key").distinct().count() == 200
+    corpus_pipeline._keyed(table.limit(50))
+    assert copies == ["keyed"] * 2
+
+
 def test_mix_repeats_rows_not_ids(spark, folder):
     rows = [(None, f"word{i} and more", "en", "a") for i in range(40)] + [(5, "twice the same", "en", "b")] * 40
     mixed = _after(spark, corpus_pipeline.mix, folder, rows)
