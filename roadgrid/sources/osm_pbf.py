@@ -167,46 +167,50 @@ def _blob_data(blob: bytes) -> bytes:
     raise ValueError("unsupported blob compression")
 
 
-class _Rows:
-    def __init__(self):
-        self.cols = {f.name: [] for f in ARROW_SCHEMA}
+class _Lists:
+    """A packed field of many messages: all its values, decoded at once, and where those of each message start."""
 
-    def add(self, **kw):
-        for k, v in self.cols.items():
-            v.append(kw.get(k))
+    def __init__(self, fields: list[bytes], deltas: bool = False):
+        joined = b"".join(fields)
+        self.values = packed_varints(joined).astype(np.int64)
+        ends = np.cumsum(np.r_[0, [len(f) for f in fields]]).astype(np.int64)
+        self.offsets = np.r_[0, np.cumsum(np.frombuffer(joined, np.uint8) < 0x80)][ends]
+        if deltas:
+            total = np.r_[0, np.cumsum(zigzag(self.values.view(np.uint64)))]
+            self.values = total[1:] - np.repeat(total[self.offsets[:-1]], np.diff(self.offsets))
 
-    def batch(self) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict(self.cols, schema=ARROW_SCHEMA)
+    def arrow(self, names: pa.Array | None = None) -> pa.ListArray:
+        """One list for each message, of the values or of what they number in ``names``."""
+        values = pa.array(self.values)
+        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), values if names is None else names.take(values))
 
 
-def _info(buf: bytes, strings, date_gran: int) -> dict:
-    out = {"version": None, "changeset": None, "uid": None, "user_name": None, "edited_at": None}
-    for num, _, val in fields(buf):
-        if num == 1:
-            out["version"] = val
-        elif num == 2:
-            out["edited_at"] = val * date_gran * 1000
-        elif num == 3:
-            out["changeset"] = val
-        elif num == 4:
-            out["uid"] = val
-        elif num == 5:
-            out["user_name"] = strings[val]
-    return out
+def _tags(keys: _Lists, values: _Lists, strings: pa.Array) -> pa.MapArray:
+    if not np.array_equal(keys.offsets, values.offsets):
+        raise ValueError("tags have keys without values")
+    return pa.MapArray.from_arrays(pa.array(keys.offsets, pa.int32()), strings.take(pa.array(keys.values)), strings.take(pa.array(values.values)))
+
+
+def _batch(rows: int, kind: str, **columns: pa.Array) -> pa.RecordBatch:
+    """Entities of one kind; columns that aren't given are null."""
+    columns["kind"] = pa.array([kind]).take(pa.array(np.zeros(rows, np.int64)))
+    return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(rows, f.type) for f in ARROW_SCHEMA], schema=ARROW_SCHEMA)
 
 
-def _tags(keys, vals, strings) -> list[tuple[str, str]]:
-    return [(strings[k], strings[v]) for k, v in zip(keys, vals)]
+def _places(lon: np.ndarray, lat: np.ndarray, missing: np.ndarray | None = None) -> pa.StructArray:
+    """Locations from coordinates in units of 1e-9 degrees."""
+    # Divided, so that they equal the decimal text of the same place.
+    return pa.StructArray.from_arrays([pa.array(lon / 1e9), pa.array(lat / 1e9)], ["longitude", "latitude"], mask=None if missing is None else pa.array(missing))
 
 
-def decode_block(data: bytes, rows: _Rows) -> None:
-    """Decode one ``PrimitiveBlock`` into ``rows``."""
-    strings: list[str] = []
+def decode_block(data: bytes) -> list[pa.RecordBatch]:
+    """The entities of one ``PrimitiveBlock``, each kind of a group in a batch of its own."""
+    names: list[str] = []
     groups = []
     gran, lat_off, lon_off, date_gran = 100, 0, 0, 1000
     for num, _, val in fields(data):
         if num == 1:
-            strings = [bytes(s).decode("utf-8") for n, _, s in fields(val) if n == 1]
+            names = [s.decode("utf-8") for n, _, s in fields(val) if n == 1]
         elif num == 2:
             groups.append(val)
         elif num == 17:
@@ -217,104 +221,81 @@ def decode_block(data: bytes, rows: _Rows) -> None:
             lat_off = _signed64(val)
         elif num == 20:
             lon_off = _signed64(val)
-
-    def coord(v, off):
-        return (off + gran * v) / 1e9  # Divided, so that it equals the decimal text of the same place.
-
+    strings = pa.array(names, pa.string())
+    batches, single = [], {1: [], 3: [], 4: []}
     for g in groups:
         for num, _, val in fields(g):
             if num == 2:
-                _dense(val, strings, rows, gran, lat_off, lon_off, date_gran)
-            elif num == 1:
-                nid, keys, vals, info, lat, lon = 0, [], [], b"", None, None
-                for n, _, v in fields(val):
-                    if n == 1:
-                        nid = _zz(v)
-                    elif n == 2:
-                        keys = packed_varints(v).tolist()
-                    elif n == 3:
-                        vals = packed_varints(v).tolist()
-                    elif n == 4:
-                        info = v
-                    elif n == 8:
-                        lat = _zz(v)
-                    elif n == 9:
-                        lon = _zz(v)
-                meta = _info(info, strings, date_gran)
-                loc = None if lat is None or lon is None else {"longitude": coord(lon, lon_off), "latitude": coord(lat, lat_off)}
-                rows.add(id=nid, kind="node", location=loc, tags=_tags(keys, vals, strings), **meta)
-            elif num in (3, 4):
-                eid, keys, vals, info = 0, [], [], b""
-                refs, roles, types = np.empty(0, np.int64), [], []
-                for n, _, v in fields(val):
-                    if n == 1:
-                        eid = _signed64(v)
-                    elif n == 2:
-                        keys = packed_varints(v).tolist()
-                    elif n == 3:
-                        vals = packed_varints(v).tolist()
-                    elif n == 4:
-                        info = v
-                    elif n == 8 and num == 3:
-                        refs = np.cumsum(zigzag(packed_varints(v)))
-                    elif n == 8 and num == 4:
-                        roles = [strings[i] for i in packed_varints(v).astype(np.int64)]
-                    elif n == 9 and num == 4:
-                        refs = np.cumsum(zigzag(packed_varints(v)))
-                    elif n == 10 and num == 4:
-                        types = [MEMBER_TYPES[i] for i in packed_varints(v).astype(np.int64)]
-                meta = _info(info, strings, date_gran)
-                if num == 3:
-                    rows.add(id=eid, kind="way", tags=_tags(keys, vals, strings), refs=refs.tolist(), **meta)
-                else:
-                    rows.add(id=eid, kind="relation", tags=_tags(keys, vals, strings), refs=refs.tolist(),
-                             ref_types=types, ref_roles=roles, **meta)
-
-
-def _dense(buf: bytes, strings, rows: _Rows, gran, lat_off, lon_off, date_gran) -> None:
-    ids = lats = lons = np.empty(0, np.int64)
-    kv = np.empty(0, np.int64)
-    info = {}
-    for num, _, val in fields(buf):
-        if num == 1:
-            ids = np.cumsum(zigzag(packed_varints(val)))
-        elif num == 8:
-            lats = np.cumsum(zigzag(packed_varints(val)))
-        elif num == 9:
-            lons = np.cumsum(zigzag(packed_varints(val)))
-        elif num == 10:
-            kv = packed_varints(val).astype(np.int64)
-        elif num == 5:
-            for n, _, v in fields(val):
-                raw = packed_varints(v)
-                if n == 1:
-                    info["version"] = raw.astype(np.int64)
-                elif n == 2:
-                    info["timestamp"] = np.cumsum(zigzag(raw))
-                elif n == 3:
-                    info["changeset"] = np.cumsum(zigzag(raw))
-                elif n == 4:
-                    info["uid"] = np.cumsum(zigzag(raw))
-                elif n == 5:
-                    info["user_sid"] = np.cumsum(zigzag(raw))
-    lat = (lat_off + gran * lats.astype(np.float64)) / 1e9 if len(lats) else lats
-    lon = (lon_off + gran * lons.astype(np.float64)) / 1e9 if len(lons) else lons
-    # keys_vals: k v k v ... 0 per node (one 0 ends each node's tags).
-    k = 0
-    for i, nid in enumerate(ids.tolist()):
-        tags = []
+                batches.append(_dense(val, strings, gran, lat_off, lon_off, date_gran))
+            elif num in single:
+                single[num].append({n: v for n, _, v in fields(val)})
+    for num, messages in single.items():
+        if messages:
+            batches.append(_entities(num, messages, strings, gran, lat_off, lon_off, date_gran))
+    return batches
+
+
+def _entities(num: int, messages: list[dict], strings: pa.Array, gran, lat_off, lon_off, date_gran) -> pa.RecordBatch:
+    """Plain nodes (1), ways (3) or relations (4), each given as its fields by number."""
+
+    def lists(field: int, deltas: bool = False) -> _Lists:
+        return _Lists([m.get(field, b"") for m in messages], deltas)
+
+    infos = [{n: v for n, _, v in fields(m.get(4, b""))} for m in messages]
+
+    def info(field: int, scale: int = 1) -> pa.Array:
+        return pa.array([None if field not in i else _signed64(i[field]) * scale for i in infos], pa.int64())
+
+    columns = {
+        "tags": _tags(lists(2), lists(3), strings), "version": info(1), "edited_at": info(2, date_gran * 1000),
+        "changeset": info(3), "uid": info(4), "user_name": strings.take(info(5)),
+    }
+    if num == 1:
+        missing = np.array([8 not in m or 9 not in m for m in messages])
+        lat, lon = (np.array([off + gran * _zz(m.get(n, 0)) for m in messages], np.float64) for n, off in ((8, lat_off), (9, lon_off)))
+        return _batch(len(messages), "node", id=pa.array([_zz(m.get(1, 0)) for m in messages], pa.int64()), location=_places(lon, lat, missing), **columns)
+    columns["id"] = pa.array([_signed64(m.get(1, 0)) for m in messages], pa.int64())
+    if num == 3:
+        return _batch(len(messages), "way", refs=lists(8, deltas=True).arrow(), **columns)
+    return _batch(len(messages), "relation", refs=lists(9, deltas=True).arrow(), ref_types=lists(10).arrow(pa.array(MEMBER_TYPES)), ref_roles=lists(8).arrow(strings), **columns)
+
+
+def _tag_ends(kv: np.ndarray, rows: int) -> np.ndarray:
+    """Where the tags of each dense node end in ``k v k v ... 0``; a node's last tag is followed by one 0."""
+    if not len(kv):
+        return np.zeros(rows, np.int64)
+    ends = np.nonzero(kv == 0)[0]
+    if len(ends) == rows and not (np.diff(ends, prepend=-1) % 2 == 0).any():
+        return ends
+    # Some values are number 0 too, so only every other place can be an end.
+    found, k = [], 0
+    for _ in range(rows):
         while k < len(kv) and kv[k] != 0:
-            tags.append((strings[kv[k]], strings[kv[k + 1]]))
             k += 2
+        found.append(k)
         k += 1
-        rows.add(
-            id=nid, kind="node", location={"longitude": float(lon[i]), "latitude": float(lat[i])}, tags=tags,
-            version=int(info["version"][i]) if "version" in info else None,
-            changeset=int(info["changeset"][i]) if "changeset" in info else None,
-            uid=int(info["uid"][i]) if "uid" in info else None,
-            user_name=strings[int(info["user_sid"][i])] if "user_sid" in info else None,
-            edited_at=int(info["timestamp"][i]) * date_gran * 1000 if "timestamp" in info else None,
-        )
+    return np.array(found, np.int64)
+
+
+def _dense(buf: bytes, strings: pa.Array, gran, lat_off, lon_off, date_gran) -> pa.RecordBatch:
+    parts = {num: val for num, _, val in fields(buf)}
+    ids, lats, lons = (np.cumsum(zigzag(packed_varints(parts.get(n, b"")))) for n in (1, 8, 9))
+    rows = len(ids)
+    kv = packed_varints(parts.get(10, b"")).astype(np.int64)
+    ends = _tag_ends(kv, rows)
+    starts = np.r_[0, ends[:-1] + 1] if len(kv) else ends
+    offsets = np.r_[0, np.cumsum((ends - starts) // 2)]
+    at = np.repeat(starts - 2 * offsets[:-1], np.diff(offsets)) + 2 * np.arange(offsets[-1])
+    columns = {"tags": pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), strings.take(pa.array(kv[at])), strings.take(pa.array(kv[at + 1])))}
+    for num, _, val in fields(parts.get(5, b"")):
+        raw = packed_varints(val)
+        if num == 1:
+            columns["version"] = pa.array(raw.astype(np.int64)[:rows])
+        elif num in (2, 3, 4, 5):
+            values = np.cumsum(zigzag(raw))[:rows]
+            name = ("edited_at", "changeset", "uid", "user_name")[num - 2]
+            columns[name] = strings.take(pa.array(values)) if num == 5 else pa.array(values * date_gran * 1000 if num == 2 else values)
+    return _batch(rows, "node", id=pa.array(ids), location=_places(lon_off + gran * lons.astype(np.float64), lat_off + gran * lats.astype(np.float64)), **columns)
 
 
 # Whole files --------------------------------------------------------------------------
@@ -354,18 +335,14 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _decode_blobs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file_id, damaged, blob in zip(batch.column("file_id").to_pylist(), batch.column("damaged").to_pylist(), batch.column("blob")):
-            rows = _Rows()
             try:
-                if blob.is_valid:
-                    decode_block(_blob_data(blob.as_py()), rows)
-                decoded = rows.batch()
+                decoded = decode_block(_blob_data(blob.as_py())) if blob.is_valid else []
             except DAMAGE:
-                decoded, damaged = _Rows().batch(), True
-            if not decoded.num_rows:
-                # A row without a kind tells the state of its file.
-                decoded = pa.RecordBatch.from_pylist([{}], schema=ARROW_SCHEMA)
-            n = decoded.num_rows
-            yield pa.RecordBatch.from_arrays([pa.array([file_id] * n, pa.int64()), pa.array([damaged] * n), *decoded.columns], ["file_id", "damaged", *ARROW_SCHEMA.names])
+                decoded, damaged = [], True
+            # A row without a kind tells the state of its file.
+            for rows in decoded or [pa.RecordBatch.from_pylist([{}], schema=ARROW_SCHEMA)]:
+                n = rows.num_rows
+                yield pa.RecordBatch.from_arrays([pa.array([file_id] * n, pa.int64()), pa.array([damaged] * n), *rows.columns], ["file_id", "damaged", *ARROW_SCHEMA.names])
 
 
 def entities_from_contents(files: DataFrame) -> DataFrame:
@@ -434,9 +411,7 @@ class OsmPbfReader(DataSourceReader):
                 kind, start, pos = _header_at(f, pos)
                 if kind == "OSMData":
                     f.seek(start)
-                    rows = _Rows()
-                    decode_block(_blob_data(f.read(pos - start)), rows)
-                    yield rows.batch()
+                    yield from decode_block(_blob_data(f.read(pos - start)))
 
 
 class OsmPbfSource(DataSource):

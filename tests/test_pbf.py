@@ -49,6 +49,14 @@ def test_varints_and_zigzag():
     assert osm_pbf.zigzag(np.array([0, 1, 2, 3, 4], np.uint64)).tolist() == [0, -1, 1, -2, 2]
 
 
+def test_tags_may_have_values_with_number_zero():
+    # A made-up block: two nodes, the first with tags whose values are text 0 of the block.
+    strings = ld(1, b"".join(ld(1, s) for s in [b"", b"name", b"ref"]))
+    dense = packed(1, [1, 1], True) + packed(8, [0, 0], True) + packed(9, [0, 0], True) + packed(10, [1, 0, 2, 0, 0, 1, 2, 0])
+    rows = [r for batch in osm_pbf.decode_block(strings + ld(2, ld(2, dense))) for r in batch.to_pylist()]
+    assert [r["tags"] for r in rows] == [[("name", ""), ("ref", "")], [("name", "ref")]]
+
+
 def test_hand_made_file(spark):
     # A made-up extract: two dense nodes (one tagged), a way and a relation.
     strings = ld(1, b"".join(ld(1, s) for s in [b"", b"name", b"Ulica", b"highway", b"primary", b"outer", b"bob"]))
