@@ -42,7 +42,7 @@ def query_results(ways: DataFrame, queries: DataFrame, view_name: str = VIEW_NAM
     spark = ways.sparkSession
     views = {view_name: expose_way_layer(ways, view_name)}
     results = [
-        spark.sql(join_by_pairs(q["sql_text"], views)).select(
+        spark.sql(SQLF.by_batch(join_by_pairs(q["sql_text"], views))).select(
             F.lit(q["query_name"]).alias("query_name"), F.col("id").cast("bigint").alias("id"), F.col("label").cast("string").alias("label"), F.col("value").cast("double").alias("value")
         )
         for q in queries.select("query_name", "sql_text").orderBy("query_name").collect()
@@ -61,7 +61,7 @@ def run_catalogue(ways: DataFrame, catalogue: DataFrame, view_name: str = VIEW_N
     entries = catalogue.filter(F.col("in_suite")) if in_suite_only else catalogue
     listed = entries.select("query_name", "position", "in_suite", "sql_text").orderBy("position").collect()
     counts = [
-        spark.sql(join_by_pairs(e["sql_text"], views)).agg(F.count(F.lit(1)).alias("result_rows")).select(
+        spark.sql(SQLF.by_batch(join_by_pairs(e["sql_text"], views))).agg(F.count(F.lit(1)).alias("result_rows")).select(
             F.lit(e["query_name"]).alias("query_name"),
             F.lit(e["position"]).cast("int").alias("position"),
             F.lit(e["in_suite"]).alias("in_suite"),
